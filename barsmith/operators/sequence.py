@@ -139,12 +139,14 @@ def ewm_scan(
     j_in_blk = F.col(row) - F.col("_blk") * BLOCK
     d = df.withColumn("_sub", F.floor(j_in_blk / m).cast("int")).withColumn("_j", (j_in_blk % m).cast("int"))
     w = Window.partitionBy(*keys, "_blk", "_sub").orderBy(row).rowsBetween(Window.unboundedPreceding, 0)
+    locs = {}
     for (out, u, _), dd in zip(specs, ds):
         if dd == 0.0:
-            d = d.withColumn(f"_loc_{out}", u)
+            locs[f"_loc_{out}"] = u
         else:
             scaled = u * F.pow(F.lit(dd), -F.col("_j").cast("double"))
-            d = d.withColumn(f"_loc_{out}", F.pow(F.lit(dd), F.col("_j").cast("double")) * F.sum(scaled).over(w))
+            locs[f"_loc_{out}"] = F.pow(F.lit(dd), F.col("_j").cast("double")) * F.sum(scaled).over(w)
+    d = d.withColumns(locs)
     # One row per sub-block: the local value at its last row.
     last = F.max_by(F.struct(*[F.col(f"_loc_{o}").alias(o) for o, _, _ in specs]), F.col(row))
     blocks = d.groupBy(*keys, "_blk", "_sub").agg(last.alias("_L"))
@@ -166,15 +168,13 @@ def ewm_scan(
     carry = carry.groupBy(*keys, "_blk").agg(F.sort_array(F.collect_list(F.struct("_sub", "_C"))).alias("_Cs"))
     d = d.join(carry, [*keys, "_blk"], "left")
     cur = F.element_at(F.col("_Cs"), F.col("_sub") + 1)["_C"]
+    ys = {}
     for (out, _, _), dd in zip(specs, ds):
         if dd == 0.0:
-            d = d.withColumn(out, F.col(f"_loc_{out}"))
+            ys[out] = F.col(f"_loc_{out}")
         else:
-            d = d.withColumn(
-                out,
-                F.col(f"_loc_{out}") + F.pow(F.lit(dd), (F.col("_j") + 1).cast("double")) * F.coalesce(cur[out], F.lit(0.0)),
-            )
-    return d.drop("_sub", "_j", "_Cs", *[f"_loc_{o}" for o, _, _ in specs])
+            ys[out] = F.col(f"_loc_{out}") + F.pow(F.lit(dd), (F.col("_j") + 1).cast("double")) * F.coalesce(cur[out], F.lit(0.0))
+    return d.withColumns(ys).drop("_sub", "_j", "_Cs", *[f"_loc_{o}" for o, _, _ in specs])
 
 
 def forward_fill(
@@ -194,19 +194,19 @@ def forward_fill(
     d = df.withColumn("_ffbk", F.date_trunc("day", order[0]))
     w = Window.partitionBy(*keys, "_ffbk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     okey = F.struct(*order)
-    aggs = []
-    for name, expr in values.items():
-        d = d.withColumn(f"_ffv_{name}", expr)
-        d = d.withColumn(f"_ffin_{name}", F.last(F.col(f"_ffv_{name}"), ignorenulls=True).over(w))
-        aggs.append(F.max_by(F.col(f"_ffv_{name}"), F.when(F.col(f"_ffv_{name}").isNotNull(), okey)).alias(f"_ffb_{name}"))
+    d = d.withColumns({f"_ffv_{name}": expr for name, expr in values.items()})
+    d = d.withColumns({f"_ffin_{name}": F.last(F.col(f"_ffv_{name}"), ignorenulls=True).over(w) for name in values})
+    aggs = [
+        F.max_by(F.col(f"_ffv_{name}"), F.when(F.col(f"_ffv_{name}").isNotNull(), okey)).alias(f"_ffb_{name}")
+        for name in values
+    ]
     days = d.groupBy(*keys, "_ffbk").agg(*aggs)
     wd = Window.partitionBy(*keys).orderBy("_ffbk").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select(
         *keys, "_ffbk", *[F.last(F.col(f"_ffb_{n}"), ignorenulls=True).over(wd).alias(f"_ffc_{n}") for n in values]
     )
     d = d.join(days, [*keys, "_ffbk"], "left")
-    for n in values:
-        d = d.withColumn(n, F.coalesce(F.col(f"_ffin_{n}"), F.col(f"_ffc_{n}")))
+    d = d.withColumns({n: F.coalesce(F.col(f"_ffin_{n}"), F.col(f"_ffc_{n}")) for n in values})
     drop = ["_ffbk"] + [f"_ff{p}_{n}" for n in values for p in ("v", "in", "c")]
     return d.drop(*drop)
 
@@ -240,9 +240,7 @@ def asof_join(
         u = u.unionByName(r, allowMissingColumns=True)
     filled = forward_fill(u, keys, ["_at", "_aside"], {f"_af_{tag}": F.col(f"_as_{tag}") for _, _, _, tag in rights})
     out = filled.filter(F.col("_aside") == 1)
-    for _, _, cols, tag in rights:
-        for o in cols:
-            out = out.withColumn(o, F.col(f"_af_{tag}")[o])
+    out = out.withColumns({o: F.col(f"_af_{tag}")[o] for _, _, cols, tag in rights for o in cols})
     return out.drop("_aside", "_at", *[f"_as_{t}" for *_, t in rights], *[f"_af_{t}" for *_, t in rights])
 
 

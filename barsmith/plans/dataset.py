@@ -19,7 +19,7 @@ from barsmith.operators.resample import resample_ohlcv
 from barsmith.operators.sequence import number_rows
 from barsmith.plans.bars import _BARS, KEYS, RESAMPLE_BARS_SQL, load_clean_bars
 from barsmith.schemas import FEATURES, RETURN_WINDOWS, VOL_WINDOWS
-from barsmith.session import ensure_utc
+from barsmith.session import ensure_utc, materialize
 from barsmith.sources.tables import table
 
 BAR_KEY = ["symbol", "datetime"]
@@ -69,11 +69,12 @@ def attach_timeframes_as_written(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_frame(bars: DataFrame, side: DataFrame, mode: str = "causal", labels: bool = True, horizon: int = ind.HORIZON) -> DataFrame:
     """All 33 features (and optionally both labels) for every bar, before incomplete rows are dropped."""
+    bars = materialize(bars)
     resampled = resample_ohlcv(bars, ("5min", "15min"))
     specs = J.timeframe_specs(resampled, bars, mode)
     specs.append(J.side_exact(side, bars) if mode == "as_written" else J.side_asof(side))
     attached = J.attach(bars, specs).withColumn("trends_score", F.coalesce("trends_score", F.lit(0.0)))
-    numbered = number_rows(attached, KEYS, ["datetime"])
+    numbered = materialize(number_rows(attached, KEYS, ["datetime"]))
     feats = ind.bar_indicators(
         numbered, KEYS, returns=RETURN_WINDOWS, vols=VOL_WINDOWS,
         forward=horizon if labels else None,
@@ -187,3 +188,113 @@ m AS (
 )
 SELECT symbol, datetime, {_TF_FILL} FROM m
 """
+
+_RECURSIVE = f"""{_BARS.replace("WITH bars AS", "WITH RECURSIVE bars AS")},
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY datetime) - 1 AS rn,
+         lag(close) OVER (PARTITION BY symbol ORDER BY datetime) AS pc
+  FROM bars
+), x AS (
+  SELECT *, CASE WHEN rn = 0 THEN CAST(0 AS DOUBLE) ELSE close - pc END AS d,
+         CASE WHEN rn = 0 THEN high - low ELSE greatest(high - low, abs(high - pc), abs(low - pc)) END AS tr
+  FROM n
+), y AS (
+  SELECT *, avg(tr) OVER (PARTITION BY symbol ORDER BY rn ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS tr14 FROM x
+), r(symbol, rn, e12, e26, g, l, atr, sig) AS (
+  SELECT symbol, rn, close, close, greatest(d, CAST(0 AS DOUBLE)), greatest(-d, CAST(0 AS DOUBLE)), CAST(0 AS DOUBLE), CAST(NULL AS DOUBLE) FROM y WHERE rn = 0
+  UNION ALL
+  SELECT y.symbol, y.rn,
+         r.e12 * (11.0 / 13) + y.close * (2.0 / 13),
+         r.e26 * (25.0 / 27) + y.close * (2.0 / 27),
+         r.g * (13.0 / 14) + greatest(y.d, CAST(0 AS DOUBLE)) / 14,
+         r.l * (13.0 / 14) + greatest(-y.d, CAST(0 AS DOUBLE)) / 14,
+         CASE WHEN y.rn < 13 THEN CAST(0 AS DOUBLE) WHEN y.rn = 13 THEN y.tr14 ELSE r.atr * (13.0 / 14) + y.tr / 14 END,
+         CASE WHEN y.rn < 25 THEN NULL
+              WHEN y.rn = 25 THEN (r.e12 * (11.0 / 13) + y.close * (2.0 / 13)) - (r.e26 * (25.0 / 27) + y.close * (2.0 / 27))
+              ELSE r.sig * 0.8 + 0.2 * ((r.e12 * (11.0 / 13) + y.close * (2.0 / 13)) - (r.e26 * (25.0 / 27) + y.close * (2.0 / 27))) END
+  FROM r JOIN y ON y.symbol = r.symbol AND y.rn = r.rn + 1
+), rec AS (
+  SELECT symbol, rn, e26 AS ema,
+         CASE WHEN rn >= 13 THEN CASE WHEN l = 0 THEN CAST(100 AS DOUBLE) ELSE 100 - 100 / (1 + g / l) END END AS rsi14,
+         CASE WHEN rn >= 25 THEN e12 - e26 END AS macd,
+         CASE WHEN rn >= 33 THEN sig END AS macd_signal,
+         atr AS atr14
+  FROM r
+)"""
+
+EWM_CLOSE_SQL = f"""{_RECURSIVE}
+SELECT n.symbol, n.datetime, CASE WHEN rec.rn >= 25 THEN rec.ema END AS ema
+FROM n JOIN rec USING (symbol, rn)
+"""
+
+RSI14_SQL = f"""{_RECURSIVE}
+SELECT n.symbol, n.datetime, rec.rsi14 FROM n JOIN rec USING (symbol, rn)
+"""
+
+MACD_SQL = f"""{_RECURSIVE}
+SELECT n.symbol, n.datetime, rec.macd, rec.macd_signal, rec.macd - rec.macd_signal AS macd_diff
+FROM n JOIN rec USING (symbol, rn)
+"""
+
+ATR14_SQL = f"""{_RECURSIVE}
+SELECT n.symbol, n.datetime, rec.atr14 FROM n JOIN rec USING (symbol, rn)
+"""
+
+
+def _dataset_sql(mode: str) -> str:
+    w = "OVER (PARTITION BY symbol ORDER BY datetime ROWS BETWEEN {lo} AND {hi})"
+
+    def full(agg, x, lo, hi, n):
+        ww = w.format(lo=lo, hi=hi)
+        return f"CASE WHEN count({x}) {ww} = {n} THEN {agg}({x}) {ww} END"
+
+    rets = ",\n".join(
+        f"close / nullif(lag(close, {k}) OVER (PARTITION BY symbol ORDER BY datetime), 0) - 1 AS ret{k}" for k in RETURN_WINDOWS
+    )
+    vols = ",\n".join(full("stddev_samp", "ret1", f"{k - 1} PRECEDING", "CURRENT ROW", k) + f" AS vol{k}" for k in VOL_WINDOWS)
+    lo, hi = ("1 FOLLOWING", "60 FOLLOWING") if mode == "causal" else ("58 PRECEDING", "1 FOLLOWING")
+    tf_sql = ATTACH_TIMEFRAMES_SQL if mode == "causal" else ATTACH_TIMEFRAMES_AS_WRITTEN_SQL
+    side_sql = INTEREST_ASOF_SQL if mode == "causal" else INTEREST_EXACT_FFILL_SQL
+    strip = lambda s: s.replace(_BARS, "WITH bars AS (SELECT * FROM bars_x)")
+    feats = ", ".join(FEATURES)
+    return f"""{_RECURSIVE}, bars_x AS (SELECT * FROM bars),
+a AS (SELECT symbol, datetime, open, high, low, close, volume, {rets} FROM bars),
+b AS (
+  SELECT *, {vols},
+         sum(close * volume) OVER (PARTITION BY symbol, CAST(datetime AS DATE) ORDER BY datetime
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pv,
+         sum(volume) OVER (PARTITION BY symbol, CAST(datetime AS DATE) ORDER BY datetime
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sv,
+         lead(close, 60) OVER (PARTITION BY symbol ORDER BY datetime) / nullif(close, 0) - 1 AS ret_h,
+         {full("max", "high", lo, hi, 60)} AS fhm, {full("min", "low", lo, hi, 60)} AS flm
+  FROM a
+), tf AS ({strip(tf_sql)}), sd AS ({strip(side_sql)}),
+f AS (
+  SELECT b.*, CASE WHEN sv <> 0 THEN pv / sv END AS vwap_day,
+         rec.rsi14, rec.macd, rec.macd_signal, rec.macd - rec.macd_signal AS macd_diff, rec.atr14,
+         tf.* EXCLUDE (symbol, datetime), sd.trends_score,
+         CAST(CASE WHEN flm <= close * (1 - 0.0010) THEN 0 WHEN fhm >= close * (1 + 0.0015) THEN 1 END AS INTEGER) AS y_tp_sl
+  FROM b JOIN (SELECT symbol, datetime, rn FROM n) nn USING (symbol, datetime) JOIN rec USING (symbol, rn)
+  JOIN tf USING (symbol, datetime) JOIN sd USING (symbol, datetime)
+)
+SELECT symbol, datetime, {feats}, ret_h, y_tp_sl FROM f
+WHERE {" AND ".join(f"{c} IS NOT NULL" for c in FEATURES + LABELS)}
+"""
+
+
+BUILD_DATASET_SQL = _dataset_sql("causal")
+BUILD_DATASET_AS_WRITTEN_SQL = _dataset_sql("as_written")
+
+TIME_SPLIT_SQL = f"""WITH ds AS ({BUILD_DATASET_SQL.replace("WITH RECURSIVE", "WITH RECURSIVE", 1)})
+SELECT symbol, datetime, row_number() OVER (PARTITION BY symbol ORDER BY datetime) - 1 AS row_no,
+       CASE WHEN row_number() OVER (PARTITION BY symbol ORDER BY datetime) - 1
+                 >= count(*) OVER (PARTITION BY symbol) - floor(count(*) OVER (PARTITION BY symbol) * 0.2)
+            THEN 'valid' ELSE 'train' END AS split
+FROM ds
+"""
+
+CLASS_BALANCE_SQL = f"""WITH ts AS ({TIME_SPLIT_SQL}), ds AS ({BUILD_DATASET_SQL})
+SELECT symbol, count(*) FILTER (WHERE y_tp_sl = 1) AS n_pos, count(*) FILTER (WHERE y_tp_sl = 0) AS n_neg,
+       count(*) FILTER (WHERE y_tp_sl = 0) / greatest(count(*) FILTER (WHERE y_tp_sl = 1), 1) AS pos_weight
+FROM ds JOIN ts USING (symbol, datetime) WHERE split = 'train' GROUP BY symbol
+"""
