@@ -154,16 +154,11 @@ FROM (SELECT DISTINCT * FROM decision_logs)
 """
 
 DECISION_LOG_QUALITY_SQL = """
-WITH f AS (
-  SELECT *, pred_ret IS NULL OR isnan(pred_ret) AS warm,
-         TRY_CAST(trim(equity) AS DOUBLE) IS NULL OR isnan(TRY_CAST(trim(equity) AS DOUBLE)) AS bad_eq
-  FROM decision_logs
-), g AS (SELECT *, count(*) AS n FROM f GROUP BY ALL)
-SELECT symbol, tag, log_path, sum(n) AS n_rows, count(*) AS n_distinct,
-       sum(CASE WHEN warm THEN n ELSE 0 END) AS n_warmup,
-       sum(CASE WHEN bad_eq THEN n ELSE 0 END) AS n_bad_equity,
-       sum(CASE WHEN action = 'BUY' THEN n ELSE 0 END) AS n_buy,
-       sum(CASE WHEN action = 'SELL' THEN n ELSE 0 END) AS n_sell,
+SELECT symbol, tag, log_path, count(*) AS n_rows, count(DISTINCT CAST(d AS VARCHAR)) AS n_distinct,
+       count(*) FILTER (WHERE pred_ret IS NULL OR isnan(pred_ret)) AS n_warmup,
+       count(*) FILTER (WHERE TRY_CAST(trim(equity) AS DOUBLE) IS NULL OR isnan(TRY_CAST(trim(equity) AS DOUBLE))) AS n_bad_equity,
+       count(*) FILTER (WHERE action = 'BUY') AS n_buy,
+       count(*) FILTER (WHERE action = 'SELL') AS n_sell,
        timezone('UTC', min(datetime)) AS first_time, timezone('UTC', max(datetime)) AS last_time
-FROM g GROUP BY symbol, tag, log_path
+FROM decision_logs d GROUP BY symbol, tag, log_path
 """
