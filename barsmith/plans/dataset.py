@@ -255,7 +255,10 @@ def _dataset_sql(mode: str) -> str:
     lo, hi = ("1 FOLLOWING", "60 FOLLOWING") if mode == "causal" else ("58 PRECEDING", "1 FOLLOWING")
     tf_sql = ATTACH_TIMEFRAMES_SQL if mode == "causal" else ATTACH_TIMEFRAMES_AS_WRITTEN_SQL
     side_sql = INTEREST_ASOF_SQL if mode == "causal" else INTEREST_EXACT_FFILL_SQL
-    strip = lambda s: s.replace(_BARS, "WITH bars AS (SELECT * FROM bars_x)")
+
+    def strip(sql: str) -> str:
+        return sql.replace(_BARS, "WITH bars AS (SELECT * FROM bars_x)")
+
     feats = ", ".join(FEATURES)
     return f"""{_RECURSIVE}, bars_x AS (SELECT * FROM bars),
 a AS (SELECT symbol, datetime, open, high, low, close, volume, {rets} FROM bars),
