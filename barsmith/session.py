@@ -40,12 +40,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used where an intermediate feeds several consumers or ends a long
     lineage: the plan after it is short, and a lost executor re-reads files
-    instead of recomputing the chain.
+    instead of recomputing the chain.  Without a configured folder the
+    DataFrame is returned as it is (same result, longer lineage).
     """
     spark = df.sparkSession
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark))
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            return df
+        sc.setCheckpointDir(root)
     return df.checkpoint(eager=True)
 
 
