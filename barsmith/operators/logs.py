@@ -146,11 +146,13 @@ FROM p WHERE rn = 1
 """
 
 LOGGED_SIGNALS_SQL = """
-SELECT symbol, tag, timezone('UTC', datetime) AS datetime, log_path,
-       coalesce(NOT isnan(pred_ret) AND pred_ret >= 0.0003, false) AS sig_reg,
-       coalesce(NOT isnan(proba) AND proba >= 0.55, false) AS sig_cls,
-       coalesce(NOT isnan(pred_ret) AND pred_ret >= 0.0003, false) OR coalesce(NOT isnan(proba) AND proba >= 0.55, false) AS signal
-FROM (SELECT DISTINCT * FROM decision_logs)
+SELECT symbol, tag, timezone('UTC', datetime) AS datetime, log_path, sig_reg, sig_cls, sig_reg OR sig_cls AS signal
+FROM (
+  SELECT DISTINCT *,
+         coalesce(CAST(pred_ret AS VARCHAR) <> 'nan' AND pred_ret >= 0.0003, false) AS sig_reg,
+         coalesce(CAST(proba AS VARCHAR) <> 'nan' AND proba >= 0.55, false) AS sig_cls
+  FROM decision_logs
+)
 """
 
 DECISION_LOG_QUALITY_SQL = """
