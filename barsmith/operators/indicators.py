@@ -113,12 +113,15 @@ def recursive_features(
     atr: bool = True,
     ema_spans: Sequence[int] = (),
     row: str = ROW,
+    keep_state: bool = False,
 ) -> DataFrame:
     """RSI(14), MACD(12, 26, 9), ATR(14) and EMAs of close over each key's whole history.
 
     Expects the columns added by ``window_columns(recursive_inputs=True)``.
     RSI and MACD averages are seeded with their row-0 input; ATR is 0 for rows
-    0-12, the mean true range at row 13, then Wilder-smoothed.
+    0-12, the mean true range at row 13, then Wilder-smoothed.  ``keep_state``
+    keeps the running averages (``_G``, ``_Lo``, ``_E12``, ``_E26``, ``_ATR``,
+    ``_SIG``) for :func:`buffer_restart`.
     """
     r = F.col(row)
     close = F.col("close")
@@ -151,6 +154,8 @@ def recursive_features(
                 "macd_signal": F.when(r >= 33, F.col("_SIG")),
             }
         ).withColumn("macd_diff", F.col("macd") - F.col("macd_signal"))
+    if keep_state:
+        return d.drop(*[f"_EMA{s}" for s in ema_spans])
     return d.drop("_G", "_Lo", "_E12", "_E26", "_ATR", "_SIG", *[f"_EMA{s}" for s in ema_spans])
 
 
@@ -179,6 +184,7 @@ def bar_indicators(
     atr: bool = True,
     vwap: bool = False,
     row: str = ROW,
+    keep_state: bool = False,
 ) -> DataFrame:
     """All requested indicators for rows numbered per key (see :func:`number_rows`)."""
     back = max([*returns, *[n for n in vols], *[n - 1 for n in means], *[n - 1 for n in extremes], 13 if recursive else 0, 1 if recursive else 0, 0])
@@ -194,10 +200,66 @@ def bar_indicators(
 
     out = halo_windows(numbered, keys, build, back=back, fwd=fwd, row=row)
     if recursive:
-        out = recursive_features(out, keys, rsi=rsi, macd=macd, atr=atr, ema_spans=ema_spans, row=row)
-        out = out.drop("_prev_close", "_tr", "_gain", "_loss", "_tr_mean14")
+        out = recursive_features(out, keys, rsi=rsi, macd=macd, atr=atr, ema_spans=ema_spans, row=row, keep_state=keep_state)
+        out = out.drop("_prev_close", "_gain", "_loss") if keep_state else out.drop("_prev_close", "_tr", "_gain", "_loss", "_tr_mean14")
     if vwap:
         out = session_vwap(out, keys)
     if barrier:
         out = out.withColumn("y_tp_sl", barrier_label())
     return out
+
+
+#: Bars a live process keeps per symbol; its recursions restart at the oldest.
+LIVE_BUFFER = 200
+
+
+def buffer_restart(d: DataFrame, keys: Sequence[str] = KEYS, buffer: int = LIVE_BUFFER, row: str = ROW) -> DataFrame:
+    """Replace RSI, MACD and ATR by their values over only the last ``buffer`` bars of each row.
+
+    A live process recomputes its indicators from a buffer of the newest
+    ``buffer`` bars, so every recursion restarts at the buffer's first bar
+    ``s = t - buffer + 1``.  All of them are linear recurrences
+    ``y[k] = d*y[k-1] + u[k]`` that differ from the full-history run only in
+    their seed, hence ``restart[t] = full[t] - d**(t-seed) * (full[seed] -
+    restart_seed)``.  The MACD signal averages the restarted MACD line, whose
+    correction terms are geometric; their sum over the buffer is a constant.
+    Rows before ``buffer - 1`` see the whole history and keep their values.
+    Expects :func:`bar_indicators` output with ``keep_state=True``.
+    """
+    m = buffer - 1
+    d12, d26, d9, dw = 11 / 13, 25 / 27, 8 / 10, 13 / 14
+    a9 = 2 / 10
+    k12 = a9 * sum(d9 ** (m - j) * d12**j for j in range(26, m + 1))
+    k26 = a9 * sum(d9 ** (m - j) * d26**j for j in range(26, m + 1))
+
+    def build(x, w):
+        lag = lambda c, n: F.lag(F.col(c), n).over(w)
+        return x.withColumns({
+            "_G_s": lag("_G", m), "_Lo_s": lag("_Lo", m),
+            "_c12": lag("_E12", m) - lag("close", m), "_c26": lag("_E26", m) - lag("close", m),
+            "_A_s13": lag("_ATR", m - 13), "_trm_s13": lag("_tr_mean14", m - 13),
+            "_hl_s": lag("high", m) - lag("low", m), "_tr_s": lag("_tr", m),
+            "_S_s25": lag("_SIG", m - 25), "_macd_s25": lag("macd", m - 25),
+        })
+
+    x = halo_windows(d.drop("_blk"), keys, build, back=m, row=row, keep_block=False)
+    restart = F.col(row) >= m
+    g = F.col("_G") - dw**m * F.col("_G_s")
+    lo = F.col("_Lo") - dw**m * F.col("_Lo_s")
+    rsi = F.when(lo == 0, F.lit(100.0)).otherwise(100.0 - 100.0 / (1.0 + F.try_divide(g, lo)))
+    e12 = F.col("_E12") - d12**m * F.col("_c12")
+    e26 = F.col("_E26") - d26**m * F.col("_c26")
+    macd = e12 - e26
+    macd_s25 = F.col("_macd_s25") - d12**25 * F.col("_c12") + d26**25 * F.col("_c26")
+    sig = F.col("_SIG") + d9 ** (m - 25) * (macd_s25 - F.col("_S_s25")) - k12 * F.col("_c12") + k26 * F.col("_c26")
+    atr_seed = F.col("_trm_s13") + (F.col("_hl_s") - F.col("_tr_s")) / 14.0
+    atr = F.col("_ATR") - dw ** (m - 13) * (F.col("_A_s13") - atr_seed)
+    x = x.withColumns({
+        "rsi14": F.when(restart, rsi).otherwise(F.col("rsi14")),
+        "macd": F.when(restart, macd).otherwise(F.col("macd")),
+        "macd_signal": F.when(restart, sig).otherwise(F.col("macd_signal")),
+        "atr14": F.when(restart, atr).otherwise(F.col("atr14")),
+    }).withColumn("macd_diff", F.col("macd") - F.col("macd_signal"))
+    state = ["_G", "_Lo", "_E12", "_E26", "_ATR", "_SIG", "_tr", "_tr_mean14"]
+    lags = ["_G_s", "_Lo_s", "_c12", "_c26", "_A_s13", "_trm_s13", "_hl_s", "_tr_s", "_S_s25", "_macd_s25"]
+    return x.drop(*state, *lags)

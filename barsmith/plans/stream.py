@@ -8,8 +8,12 @@ and return the written result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barsmith.operators import joins as J
 from barsmith.operators import messages as M
+from barsmith.operators.sequence import number_rows
+from barsmith.plans.dataset import STITCH_INTEREST_SERIES_SQL, load_side
 from barsmith.session import ensure_utc, scratch_path
 from barsmith.sources.tables import table
 from barsmith.streaming import bars as S
@@ -50,3 +54,43 @@ def stream_bars_to_table(spark: SparkSession, root: str) -> DataFrame:
 def late_stream_bars(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     return M.late_bars(M.bar_table(table(spark, root, "kline_messages")))
+
+
+#: Bars a symbol's stream needs before the first scored bar: 59 warm-up bars,
+#: then the 60th, whose 60-bar return cannot exist yet, is skipped.
+WARMUP_BARS = 59
+
+
+def warmup_gate(bar_table: DataFrame) -> DataFrame:
+    """Number each symbol's bars by time (1-based) and mark warm-up, skipped and scored bars."""
+    numbered = number_rows(bar_table.select("symbol", "datetime"), ["symbol"], ["datetime"], out="bar_no")
+    k = F.col("bar_no") + 1
+    status = F.when(k <= WARMUP_BARS, "warmup").when(k == WARMUP_BARS + 1, "skipped").otherwise("scored")
+    return numbered.select("symbol", "datetime", k.cast("bigint").alias("bar_no"), status.alias("status"))
+
+
+def interest_enrich(bar_table: DataFrame, side: DataFrame) -> DataFrame:
+    """The side-series value in force at each bar (latest date at or before it), 0 when none or NULL."""
+    out = J.attach(bar_table.select("symbol", "datetime"), [J.side_asof(side)])
+    return out.select("symbol", "datetime", F.coalesce("trends_score", F.lit(0.0)).alias("trends_score"))
+
+
+def stream_warmup_gate(spark: SparkSession, root: str) -> DataFrame:
+    return warmup_gate(stream_bars_to_table(spark, root))
+
+
+def stream_interest_enrich(spark: SparkSession, root: str) -> DataFrame:
+    return interest_enrich(stream_bars_to_table(spark, root), load_side(spark, root))
+
+
+STREAM_WARMUP_GATE_SQL = f"""WITH t AS ({M.STREAM_BARS_TO_TABLE_SQL}),
+n AS (SELECT symbol, datetime, row_number() OVER (PARTITION BY symbol ORDER BY datetime) AS bar_no FROM t)
+SELECT symbol, datetime, bar_no,
+       CASE WHEN bar_no <= 59 THEN 'warmup' WHEN bar_no = 60 THEN 'skipped' ELSE 'scored' END AS status
+FROM n
+"""
+
+STREAM_INTEREST_ENRICH_SQL = f"""WITH t AS ({M.STREAM_BARS_TO_TABLE_SQL}), side AS ({STITCH_INTEREST_SERIES_SQL})
+SELECT t.symbol, t.datetime, coalesce(s.trends_score, 0) AS trends_score
+FROM t ASOF LEFT JOIN side s ON t.symbol = s.symbol AND t.datetime >= s.date
+"""
