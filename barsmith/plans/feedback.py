@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.functions.numbers import nan_to_null
 from barsmith.operators import indicators as ind
 from barsmith.operators import logs as L
 from barsmith.operators import store as St
@@ -89,8 +88,10 @@ def retrain_rows(store: DataFrame, n: int = MAX_ROWS) -> DataFrame:
         numbered, KEYS, returns=RETURN_WINDOWS, vols=VOL_WINDOWS, means=ROLL_WINDOWS, extremes=ROLL_WINDOWS, vwap=True
     )
     cols = RETRAIN_FEATURES + ["ret_h"]
-    out = feats.select("symbol", "datetime", *[nan_to_null(F.col(c)).alias(c) for c in cols])
-    return out.na.drop(how="any", subset=cols)
+    complete = F.lit(True)
+    for c in cols:
+        complete = complete & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+    return feats.filter(complete).select("symbol", "datetime", *cols)
 
 
 def retrain_features(spark: SparkSession, root: str, n: int = MAX_ROWS) -> DataFrame:
