@@ -233,7 +233,9 @@ def buffer_restart(d: DataFrame, keys: Sequence[str] = KEYS, buffer: int = LIVE_
     k26 = a9 * sum(d9 ** (m - j) * d26**j for j in range(26, m + 1))
 
     def build(x, w):
-        lag = lambda c, n: F.lag(F.col(c), n).over(w)
+        def lag(c, n):
+            return F.lag(F.col(c), n).over(w)
+
         return x.withColumns({
             "_G_s": lag("_G", m), "_Lo_s": lag("_Lo", m),
             "_c12": lag("_E12", m) - lag("close", m), "_c26": lag("_E26", m) - lag("close", m),

@@ -8,15 +8,10 @@ repeated rows and repeated keys).
 from __future__ import annotations
 
 import os
-import sys
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from barsmith.session import local_session  # noqa: E402
-
 
 def data_dir() -> Path:
     root = os.environ.get("TEST_DATA_DIR")
@@ -33,5 +28,7 @@ def table_sets() -> list[str]:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    from barsmith.session import local_session
+
     ckpt = tmp_path_factory.mktemp("checkpoints")
     return local_session("barsmith-tests", cores=8, checkpoint_dir=str(ckpt))
