@@ -21,40 +21,30 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and intermediate tables.
+    """Folder that the driver and all executors share, for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; the library only reads
-    it.  Callers that run without one (local tests) must set it first, e.g.
-    with :func:`local_session`.
+    The cluster names it in ``spark.checkpoint.dir``.  A session without that
+    setting uses its warehouse folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder for state")
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` to the shared folder and go on from the written copy.
 
     Used where an intermediate feeds several consumers or ends a long
     lineage: the plan after it is short, and a lost executor re-reads files
-    instead of recomputing the chain.  Without a configured folder the
-    DataFrame is returned as it is (same result, longer lineage).
+    instead of recomputing the chain.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
+    sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            return df
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared checkpoint root."""
+    """A fresh, unique folder under the shared folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
