@@ -53,8 +53,8 @@ class Block(NamedTuple):
     offsets: np.ndarray
 
 
-def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut a text column into blocks of at most ``limit`` bytes; null counts as an empty text."""
+def blocks(column: pa.Array, limit: int = BLOCK_BYTES, rows: int = 1 << 16) -> Iterator[Block]:
+    """Cut a text column into blocks of at most ``limit`` bytes and ``rows`` rows; null counts as an empty text."""
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
         return
@@ -64,7 +64,7 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
     row = 0
     while row < len(column):
         end = int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1
-        end = min(max(end, row + 1), len(column))
+        end = min(max(end, row + 1), row + rows, len(column))
         yield Block(row, end - row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
         row = end
 
