@@ -202,7 +202,7 @@ def encode_decode(docs: DataFrame, model_path: str | None = None, texts: bool =
         coder = encoder(model)
         vocabulary = coder.vocabulary
         begin, end = pack(vocabulary.begin), pack(vocabulary.end)
-        for batch in batches:
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, len(b), 1000)):
             out: dict[str, list] = {name: [] for name in ("n", "ids_sha", "text_sha", "ids", "text")}
             for value in batch.column(1):
                 packed = begin + coder.encode(value.as_py() or "") + end

@@ -1 +1,63 @@
-"""Corpus preparation: stages that filter and encode documents, one after the other."""
+"""Corpus preparation: from raw documents to token ids.
+
+Each stage takes and returns documents (``doc_id, text, lang, source, n_chars``),
+which are written to Parquet in between, so a lost executor costs no more than
+the stage at hand.  The last one returns the token ids.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barsmith.llm import decontamination, language, linechunks, neardup, subwords
+from barsmith.session import scratch_path
+
+#: Least score of a language; below it, a text is taken to be in none.
+LANGUAGE_SCORE = 0.3
+
+
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the documents that are in one of the corpus's languages."""
+    judged = language.predict(docs, language.train(docs))
+    return judged.where((F.col("lang_pred") != "und") & (F.col("score") >= LANGUAGE_SCORE)).select(docs.columns)
+
+
+def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages of several lines that an earlier document has; documents of nothing else go."""
+    left = linechunks.drop_repeated(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each class of near-duplicates."""
+    return docs.join(neardup.classes(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+
+
+def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that hold a passage of a benchmark item."""
+    found = decontamination.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+
+
+def to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of each text, the text that they decode to, and digests of both."""
+    return subwords.encode_decode(docs, texts=True)
+
+
+STAGES = [
+    ("language", known_language),
+    ("repeated lines", without_repeated_lines),
+    ("near duplicates", without_near_duplicates),
+    ("benchmark passages", without_benchmarks),
+    ("pieces", to_pieces),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the documents, each written before the next one reads it."""
+    docs, path = spark.read.parquet(f"{sf_dir}/documents.parquet"), scratch_path(spark, "corpus")
+    for i, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, sf_dir).write.parquet(f"{path}/{i}")
+        docs = spark.read.parquet(f"{path}/{i}")
+    return docs
