@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.session import materialize
+from barsmith.llm.tables import stored
+
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,14 +17,14 @@ def components(links: DataFrame) -> DataFrame:
     the longest chain.  Links never leave the cluster.
     """
     links = links.select("a", "b").where("a != b")
-    both = materialize(links.union(links.select("b", "a")).toDF("node", "near").distinct())
-    labels = materialize(both.groupBy("node").agg(F.least("node", F.min("near")).alias("component")))
+    both = stored(links.union(links.select("b", "a")).toDF("node", "near").distinct())
+    labels = stored(both.groupBy("node").agg(F.least("node", F.min("near")).alias("component")))
     while True:
         around = both.join(labels.withColumnRenamed("node", "near"), "near").select("node", "component")
         lower = labels.union(around).groupBy("node").agg(F.min("component").alias("component"))
         beyond = labels.select(F.col("node").alias("component"), F.col("component").alias("next"))
         old = labels.withColumnRenamed("component", "old")
-        after = materialize(lower.join(beyond, "component").select("node", F.least("component", "next").alias("component")).join(old, "node"))
+        after = stored(lower.join(beyond, "component").select("node", F.least("component", "next").alias("component")).join(old, "node"))
         labels = after.select("node", "component")
         if after.where("component != old").isEmpty():
             return labels

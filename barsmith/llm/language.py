@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from barsmith.llm.tables import stored
 from barsmith.llm.texts import _LOWER, blocks
-from barsmith.session import materialize
 
 #: Language families by ISO 639-1 code; a language that is not listed is a family of its own.
 FAMILIES = {
@@ -74,7 +74,7 @@ def train(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> dict:
                 values = pa.ListArray.from_arrays(np.arange(0, rows.size + 1, BUCKETS, dtype=np.int32), pa.array(rows.ravel()))
                 yield pa.RecordBatch.from_arrays([batch.column("lang").slice(first, len(rows)), values], ["lang", "x"])
 
-    rows = materialize(drawn.mapInArrow(features, "lang string, x array<float>")).select("lang", array_to_vector("x").alias("features"))
+    rows = stored(drawn.mapInArrow(features, "lang string, x array<float>")).select("lang", array_to_vector("x").alias("features"))
     rows.cache()
     families: dict[str, list[str]] = {}
     for lang in sorted(counts):

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.columns import let
-from barsmith.session import materialize
+from barsmith.llm.tables import stored
 
 #: One cut in so many lines, on average.
 CHUNK_LINES = 3
@@ -48,7 +48,7 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     every = every.where("chunk.lines >= 2").select("doc_id", "chunk.first", "chunk.text", F.xxhash64("chunk.text").alias("key"))
     every = every.where(F.col("text").rlike(r"[\p{L}\p{N}]"))
     first = every.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("kept")).where("n > 1").select("key", "kept")
-    repeated = materialize(every.join(first, "key"))  # read twice
+    repeated = stored(every.join(first, "key"))  # read twice
     is_first = F.struct("doc_id", "first") == F.col("kept")
     kept = repeated.where(is_first).select("key", F.col("text").alias("kept_text"))
     same = repeated.where(~is_first).join(kept, "key").where(F.col("text") == F.col("kept_text"))
