@@ -201,7 +201,7 @@ def bar_indicators(
     out = halo_windows(numbered, keys, build, back=back, fwd=fwd, row=row)
     if recursive:
         out = recursive_features(out, keys, rsi=rsi, macd=macd, atr=atr, ema_spans=ema_spans, row=row, keep_state=keep_state)
-        out = out.drop("_prev_close", "_gain", "_loss") if keep_state else out.drop("_prev_close", "_tr", "_gain", "_loss", "_tr_mean14")
+        out = out.drop("_prev_close") if keep_state else out.drop("_prev_close", "_tr", "_gain", "_loss", "_tr_mean14")
     if vwap:
         out = session_vwap(out, keys)
     if barrier:
@@ -236,7 +236,9 @@ def buffer_restart(d: DataFrame, keys: Sequence[str] = KEYS, buffer: int = LIVE_
         def lag(c, n):
             return F.lag(F.col(c), n).over(w)
 
+        moves = w.rowsBetween(1 - m, 0)
         return x.withColumns({
+            "_rises": F.max(F.col("_gain") > 0).over(moves), "_falls": F.max(F.col("_loss") > 0).over(moves),
             "_G_s": lag("_G", m), "_Lo_s": lag("_Lo", m),
             "_c12": lag("_E12", m) - lag("close", m), "_c26": lag("_E26", m) - lag("close", m),
             "_A_s13": lag("_ATR", m - 13), "_trm_s13": lag("_tr_mean14", m - 13),
@@ -246,9 +248,10 @@ def buffer_restart(d: DataFrame, keys: Sequence[str] = KEYS, buffer: int = LIVE_
 
     x = halo_windows(d.drop("_blk"), keys, build, back=m, row=row, keep_block=False)
     restart = F.col(row) >= m
-    g = F.col("_G") - dw**m * F.col("_G_s")
-    lo = F.col("_Lo") - dw**m * F.col("_Lo_s")
-    rsi = F.when(lo == 0, F.lit(100.0)).otherwise(100.0 - 100.0 / (1.0 + F.try_divide(g, lo)))
+    # Small differences of large averages: whether there is any gain or loss is known from the bars.
+    g = F.when(F.col("_rises"), F.greatest(F.col("_G") - dw**m * F.col("_G_s"), F.lit(0.0))).otherwise(0.0)
+    lo = F.greatest(F.col("_Lo") - dw**m * F.col("_Lo_s"), F.lit(0.0))
+    rsi = F.when(~F.col("_falls") | (lo == 0), F.lit(100.0)).otherwise(100.0 * g / (g + lo))
     e12 = F.col("_E12") - d12**m * F.col("_c12")
     e26 = F.col("_E26") - d26**m * F.col("_c26")
     macd = e12 - e26
@@ -262,6 +265,6 @@ def buffer_restart(d: DataFrame, keys: Sequence[str] = KEYS, buffer: int = LIVE_
         "macd_signal": F.when(restart, sig).otherwise(F.col("macd_signal")),
         "atr14": F.when(restart, atr).otherwise(F.col("atr14")),
     }).withColumn("macd_diff", F.col("macd") - F.col("macd_signal"))
-    state = ["_G", "_Lo", "_E12", "_E26", "_ATR", "_SIG", "_tr", "_tr_mean14"]
+    state = ["_gain", "_loss", "_rises", "_falls", "_G", "_Lo", "_E12", "_E26", "_ATR", "_SIG", "_tr", "_tr_mean14"]
     lags = ["_G_s", "_Lo_s", "_c12", "_c26", "_A_s13", "_trm_s13", "_hl_s", "_tr_s", "_S_s25", "_macd_s25"]
     return x.drop(*state, *lags)

@@ -108,6 +108,11 @@ def _pow2_floor(x: float) -> int:
     return 1 << max(0, int(math.floor(math.log2(max(1.0, x)))))
 
 
+def _carry(blocks: Column, decay: float) -> Column:
+    """The recurrence over the last values of the blocks before, oldest first."""
+    return F.aggregate(blocks, F.lit(0.0), lambda y, x: y * decay + x)
+
+
 def ewm_scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -121,8 +126,9 @@ def ewm_scan(
     per key.  With ``d = 1 - alpha`` the recurrence is a linear prefix scan:
     within a block of ``m`` rows ``local[j] = d^j * sum_{i<=j} u[i] * d^-i``, and
     ``y = local + d^(j+1) * carry`` where the carry is ``y`` at the end of the
-    previous block.  ``m`` is chosen so ``d^-m`` stays finite; the carry sums as
-    many preceding blocks as needed for ``d^(m*k)`` to fall below 1e-35.
+    previous block.  ``m`` is chosen so ``d^-m`` stays finite; the carry goes back
+    over all blocks that ``d^(m*k)`` does not round to 0, so two averages that
+    fade together keep their ratio.
     Reuses an existing ``_blk`` column (and its partitioning) when present.
     """
     ds = [1.0 - a for _, _, a in specs]
@@ -157,13 +163,10 @@ def ewm_scan(
         if dd == 0.0:
             carries.append(F.lit(0.0).alias(out))
             continue
-        depth = max(1, int(math.ceil(80.0 / (m * r))))
-        dm = dd**m
-        terms = [F.coalesce(F.lag(F.col("_L")[out], k).over(wb), F.lit(0.0)) * F.lit(dm ** (k - 1)) for k in range(1, depth + 1)]
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        carries.append(total.alias(out))
+        # Older blocks than these are multiplied by exactly 0 in double precision.
+        depth = int(math.ceil(746.0 / (m * r))) + 1
+        before = F.collect_list(F.coalesce(F.col("_L")[out], F.lit(0.0))).over(wb.rowsBetween(-depth, -1))
+        carries.append(_carry(before, dd**m).alias(out))
     carry = blocks.select(*keys, "_blk", "_sub", F.struct(*carries).alias("_C"))
     carry = carry.groupBy(*keys, "_blk").agg(F.sort_array(F.collect_list(F.struct("_sub", "_C"))).alias("_Cs"))
     d = d.join(carry, [*keys, "_blk"], "left")
