@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +60,9 @@ def update_store(spark: SparkSession, logs: DataFrame, bars: DataFrame, store_pa
     labelled = St.label_decisions(merged, bars)
     try:
         store = spark.read.parquet(store_path).select(*STORE_COLUMNS)
-    except Exception:  # an absent store is an empty one
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         store = spark.createDataFrame([], labelled.select(*STORE_COLUMNS).schema)
     fresh = St.new_rows(store, labelled)
     report = {
