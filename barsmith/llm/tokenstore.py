@@ -43,7 +43,7 @@ from barsmith.session import materialize, scratch_path
 
 MAGIC = b"MPH1"
 #: Words whose ids a worker keeps; beyond that it starts anew.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_500_000
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
 
@@ -132,25 +132,41 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
         self.packed = [x.tobytes() for x in np.arange(self.tokenizer.get_vocab_size(), dtype=dtype)]
-        self.marks: dict[str, bytes] = {"": b""}
+        self.bare: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return b"".join([self.packed[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
 
+    def without_space(self, part: str) -> bytes:
+        """Ids of a part that stands after a line end or letters."""
+        if part not in self.bare:
+            self.bare[part] = self.whole(part)
+        return self.bare[part]
+
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
+        if len(self) + len(self.bare) >= KEPT_WORDS:
             self.clear()
-            self.marks = {"": b""}
+            self.bare.clear()
+        # The tokenizer also splits at a line end between visible characters,
+        # and between letters and the marks after them.
+        before, line_end, after = word.partition("\n")
         letters = word.rstrip(MARKS)
-        if letters.isalpha():  # the tokenizer splits between letters and the marks after them
-            if (marks := word[len(letters) :]) not in self.marks:
-                self.marks[marks] = self.whole(marks)
-            if marks:
-                ids = self[word] = self[letters] + self.marks[marks]
-                return ids
-        ids = self[word] = self.whole(" " + word)
+        if line_end and before and after and not before[-1].isspace() and not after[0].isspace():
+            ids = self[before] + self.without_space("\n") + self.line(after)
+        elif letters != word and letters.isalpha():
+            ids = self[letters] + self.without_space(word[len(letters) :])
+        else:
+            ids = self.whole(" " + word)
+        self[word] = ids
         return ids
 
+    def line(self, text: str) -> bytes:
+        """Ids of the first word of a line."""
+        letters = text.rstrip(MARKS)
+        if letters != text and letters.isalpha():
+            return self.without_space(letters) + self.without_space(text[len(letters) :])
+        return self.without_space(text)
+
     def encode(self, text: str) -> bytes:
         if _LOOSE_SPACE.search(text):
             return self.whole(text)
