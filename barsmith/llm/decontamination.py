@@ -25,7 +25,7 @@ WINDOW = 10
 SAMPLED = 8
 #: Bytes of test items that one pass over the corpus searches for; more items take more passes.
 ITEMS_BYTES = 16 << 20
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 
 
 class Phrases:

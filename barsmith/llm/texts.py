@@ -2,7 +2,7 @@
 
 A word is a longest run of ASCII letters and digits and of any characters
 beyond ASCII; ASCII letters are lower-cased.  All arrays cover one block of
-rows, a few megabytes of text, so a task's memory does not follow the size of
+rows, a megabyte of text, so a task's memory does not follow the size of
 its partition.  A single longer text makes a block of its own.
 """
 
@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _LOWER = np.zeros(256, dtype=np.uint8)
 _LOWER[ord("0") : ord("9") + 1] = np.arange(ord("0"), ord("9") + 1)
