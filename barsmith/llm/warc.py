@@ -31,7 +31,8 @@ HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head|ti
 #: Elements that begin a line.
 BREAKS = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
-SPACE = re.compile(r"[^\S\n]+")
+#: White space within a line that is more than a single space.
+SPACE = re.compile(r"[^\S\n ][^\S\n]*| [^\S\n]+")
 LINES = re.compile(r" ?\n[\s]*")
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
 LANG = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
@@ -45,7 +46,7 @@ def digest(block: bytes) -> str:
 
 def readable(page: str) -> str:
     """The text of a page, a line for each block of it."""
-    text = html.unescape(TAG.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", SPACE.sub(" ", page.replace("\n", " "))))))
+    text = html.unescape(TAG.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", page.replace("\n", " ")))))
     return LINES.sub("\n", SPACE.sub(" ", text)).strip()
 
 
