@@ -86,6 +86,22 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.class_id) for r in found.values())
 
 
+def test_copies_that_were_each_changed_join_where_they_are_alike(spark):
+    source, texts = made_up(140), []
+    for i in range(30):
+        copy = list(source)
+        for at in range(i % 10):
+            copy[at * 14 + i // 10] = made_up(1)[0] + "x" * i
+        texts.append(" ".join(copy))
+    others = [" ".join(made_up(20)) for _ in range(700)]  # with them, the copies are no common text
+    found = {r.doc_id: r.class_id for r in neardup.classes(frame(spark, texts + others)).collect()}
+    runs = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(plain_words, texts)]
+    for i in range(30):
+        nearest = max(len(runs[i] & runs[j]) / len(runs[i] | runs[j]) for j in range(30) if i != j)
+        if not 0.78 < nearest < 0.86:
+            assert (found[i] == 0) == (nearest > 0.8), (i, nearest)
+
+
 def test_shared_passages_are_found_and_others_left(spark):
     texts, shared = odd(), set()
     for i in range(40):
