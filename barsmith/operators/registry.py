@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barsmith.functions.jsontext import parse_whole, text_field
+
 DEFAULT_POINTER = "config/active_models.json"
 
 
@@ -35,10 +37,9 @@ def file_versions(files: DataFrame) -> DataFrame:
 
 
 def parse_pointer(body: Column) -> tuple[Column, Column, Column]:
-    """``(model_reg, model_cls, accepted)`` of a pointer body; fields are NULL unless the body is a valid JSON object."""
-    is_object = F.json_object_keys(body).isNotNull()
-    reg = F.when(is_object, F.get_json_object(body, "$.model_reg"))
-    cls = F.when(is_object, F.get_json_object(body, "$.model_cls"))
+    """``(model_reg, model_cls, accepted)`` of a pointer body; a field is NULL unless the body is a JSON object that has it as a string."""
+    value = parse_whole(body)
+    reg, cls = text_field(value, "model_reg"), text_field(value, "model_cls")
     accepted = F.coalesce((F.length(reg) > 0) & (F.length(cls) > 0), F.lit(False))
     return reg, cls, accepted
 
@@ -128,9 +129,9 @@ FROM model_files
 
 _PARSED = """
 SELECT pointer, write_id, timezone('UTC', written_at) AS written_at,
-       json_extract_string(CASE WHEN json_valid(body) THEN body END, '$.model_reg') AS model_reg,
-       json_extract_string(CASE WHEN json_valid(body) THEN body END, '$.model_cls') AS model_cls
-FROM pointer_writes
+       CASE WHEN json_type(b, '$.model_reg') = 'VARCHAR' THEN json_extract_string(b, '$.model_reg') END AS model_reg,
+       CASE WHEN json_type(b, '$.model_cls') = 'VARCHAR' THEN json_extract_string(b, '$.model_cls') END AS model_cls
+FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS b FROM pointer_writes)
 """
 
 HOT_SWAP_SCHEDULE_SQL = f"""
