@@ -1,10 +1,9 @@
-"""Removal of repeated passages of several lines, cut where their content says so.
+"""Removal of repeated passages of several lines, wherever they begin and end.
 
-A text is cut after a line if a rolling hash of this line and the one before it
-hits a fixed residue.  The cuts depend on the lines around them only, so a
-passage that moves within a text, or into another one, gives the same chunks.  A
-chunk of two or more lines that occurs anywhere before is removed, after its
-bytes are compared with those of the first one.
+Two lines that follow each other are a pair.  A line goes if an earlier place
+holds a pair that it is part of, so exactly those passages of two or more lines
+go that occurred before, in whatever text they stand.  The first place of a line
+is never removed: no line is lost to the whole corpus.
 """
 
 from __future__ import annotations
@@ -15,56 +14,63 @@ from pyspark.sql import functions as F
 from barsmith.llm.columns import let
 from barsmith.llm.tables import stored
 
-#: One cut in so many lines, on average.
-CHUNK_LINES = 3
 
+def chunks(text: Column, removed: Column | None = None) -> Column:
+    """What stays of a text without its ``removed`` lines, as ``first`` line, ``lines`` and ``text``.
 
-def chunks(text: Column, every: int = CHUNK_LINES) -> Column:
-    """The chunks of a text in order, as ``first`` line, ``lines`` and ``text``; joined by line ends they are the text again."""
+    ``removed`` holds line numbers in order.  Joined by line ends, the chunks
+    are the text again.  Blank lines between removed ones go with them.
+    """
+    removed = F.array().cast("array<int>") if removed is None else removed
 
     def cut(lines: Column) -> Column:
-        def build(hashes: Column) -> Column:
-            ends = lambda i: F.pmod(F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i)), F.lit(every)) == 0
-            starts = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: (i == 0) | ends(i - 1))
+        def between(edges: Column) -> Column:
+            count = lambda edge, i: F.get(edges, i + 1) - edge - 1
+            chunk = lambda edge, i: F.struct((edge + 1).alias("first"), count(edge, i).alias("lines"), F.array_join(F.slice(lines, edge + 2, count(edge, i)), "\n").alias("text"))
+            outer = lambda c: (c["first"] == 0) | (c["first"] + c["lines"] == F.size(lines))
+            return F.filter(F.transform(F.slice(edges, 1, F.size(edges) - 1), chunk), lambda c: (c["lines"] > 0) & (outer(c) | c["text"].rlike(r"\S")))
 
-            def collect(at: Column) -> Column:
-                count = lambda s, k: F.coalesce(F.get(at, k + 1), F.size(lines)) - s
-                return F.transform(at, lambda s, k: F.struct(s.alias("first"), count(s, k).alias("lines"), F.array_join(F.slice(lines, s + 1, count(s, k)), "\n").alias("text")))
+        return let(F.concat(F.array(F.lit(-1)), removed, F.array(F.size(lines))), between)
 
-            return let(starts, collect)
+    return let(F.split(text, "\n", -1), cut)
 
-        return let(F.transform(lines, lambda x: F.xxhash64(x)), build)
 
-    return let(F.split(text, "\n", -1), cut)
+def line_pairs(docs: DataFrame) -> DataFrame:
+    """``doc_id, line, key``: the first line of each pair, and a digest of both; pairs without a letter or digit are left out."""
+
+    def pair(both: Column, line: Column) -> Column:
+        return F.struct(line.alias("line"), F.when(both.rlike(r"[\p{L}\p{N}]"), F.unhex(F.sha2(both, 256))).alias("key"))
+
+    def build(lines: Column) -> Column:
+        return F.transform(F.slice(lines, 2, F.size(lines)), lambda below, i: let(F.concat_ws("\n", F.get(lines, i), below), lambda both: pair(both, i)))
+
+    found = docs.where("text is not null").select("doc_id", F.explode(let(F.split("text", "\n", -1), build)).alias("pair"))
+    return found.select("doc_id", "pair.line", "pair.key").where("key is not null")
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``removed``, the first lines of all chunks that an earlier place holds already.
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``removed``, the numbers of all lines in passages that an earlier place holds already.
 
-    Places count by ``doc_id``, then line.  Chunks of one line, and those
-    without a letter or digit, always stay.
+    Places count by ``doc_id``, then line.  A pair that overlaps its own first
+    place stays, or that place would be cut.
     """
-    every = docs.where("text is not null").select("doc_id", F.explode(chunks(F.col("text"))).alias("chunk"))
-    every = every.where("chunk.lines >= 2").select("doc_id", "chunk.first", "chunk.text", F.xxhash64("chunk.text").alias("key"))
-    every = every.where(F.col("text").rlike(r"[\p{L}\p{N}]"))
-    first = every.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("kept")).where("n > 1").select("key", "kept")
-    repeated = stored(every.join(first, "key"))  # read twice
-    is_first = F.struct("doc_id", "first") == F.col("kept")
-    kept = repeated.where(is_first).select("key", F.col("text").alias("kept_text"))
-    same = repeated.where(~is_first).join(kept, "key").where(F.col("text") == F.col("kept_text"))
-    return same.groupBy("doc_id").agg(F.collect_set("first").alias("removed"))
+    pairs = stored(line_pairs(docs))  # read twice
+    first = pairs.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("kept")).where("n > 1").select("key", "kept")
+    again = pairs.join(first, "key").where("doc_id != kept.doc_id or line > kept.line + 1")
+    lines = again.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
+    return lines.select("doc_id", F.array_sort(F.array_union("lines", F.transform("lines", lambda i: i + 1))).alias("removed"))
 
 
 def drop_repeated(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated chunks cut out of ``text``, and ``n_removed``, their number.
+    """``docs`` with repeated lines cut out of ``text``, and ``n_removed``, their number.
 
-    Null texts stay null.  A text of which every chunk is a repeat becomes
+    Null texts stay null.  A text of which every line is a repeat becomes
     empty.  Ids must be distinct.
     """
-    removed = repeated_chunks(docs).withColumnRenamed("doc_id", "_doc_id")
+    removed = repeated_lines(docs).withColumnRenamed("doc_id", "_doc_id")
     others = [F.col(c) for c in docs.columns if c not in ("text", "n_removed")]
-    rest = F.filter(chunks(F.col("text")), lambda c: ~F.array_contains("removed", c["first"]))
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(F.transform(rest, lambda c: c["text"]), "\n"))
+    rest = F.transform(chunks(F.col("text"), F.col("removed")), lambda c: c["text"])
+    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
     joined = docs.drop("n_removed", "removed").join(removed, F.col("doc_id") == F.col("_doc_id"), "left")
     return joined.select(*others, text.alias("text"), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
 

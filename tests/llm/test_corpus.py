@@ -130,6 +130,25 @@ def test_line_chunks_keep_the_first_of_each(spark):
     assert all("\n".join(c.text for c in r.c) == r.text for r in joined)
 
 
+def test_repeated_lines_equal_a_plain_walk(spark):
+    lines = [" ".join(made_up(4)) for _ in range(400)]
+    texts = [*odd(), "\n".join(lines[:40]), "a\na\na\na\na", "\n".join([*lines[50:53], "", "", "", lines[53]])]
+    for i in range(60):  # passages of one line and more, in other surroundings
+        at, own = RNG.randrange(36), lines[60 + 5 * i : 65 + 5 * i]
+        texts.append("\n".join([*own[:2], *lines[at : at + 1 + i % 5], *own[2:]]))
+    texts.append("\n".join(["new", *lines[50:53], "", "", "", lines[53], "end"]))
+    found = {r.doc_id: r.text for r in linechunks.drop_repeated(frame(spark, texts)).collect()}
+    first = {}
+    for i, text in enumerate(texts[:-1]):
+        own, gone = (text or "").split("\n"), set()
+        for k, pair in enumerate(zip(own, own[1:])):
+            doc, line = first.setdefault(pair, (i, k))
+            if re.search(r"\w", "".join(pair)) and (doc != i or line < k - 1):
+                gone |= {k, k + 1}
+        assert found[i] == (text if not gone else "\n".join(x for k, x in enumerate(own) if k not in gone))
+    assert found[len(texts) - 1] == "new\nend"
+
+
 def test_quality_counts_and_clean_texts(spark):
     texts = odd() + [" ".join(made_up(150)) for _ in range(30)] + ["the same three " * 40, "a b\na b\n\n\na b # $"]
     found = {r.doc_id: r for r in divergence.assess(frame(spark, texts)).collect()}
