@@ -117,6 +117,19 @@ def test_shared_passages_are_found_and_others_left(spark):
         assert r.similarity >= 0.8 and len(os.path.commonprefix(both)) >= 0.8 * len(both[0])
 
 
+def test_passages_at_one_distance_are_found_each(spark):
+    texts, wanted = [], {}
+    for i in range(30):  # the same head and foot, with as many other words between them
+        head, foot, between = made_up(60), made_up(60), 30 + 10 * i
+        texts += [" ".join([*head, *made_up(between), *foot]) for _ in range(2)]
+        wanted[2 * i + 1] = {" ".join(head), " ".join(foot)}
+    found = {i: set() for i in wanted}
+    for r in passages.repeated_passages(frame(spark, texts)).collect():
+        assert texts[r.doc_id][r.start : r.end] == texts[r.kept_doc_id][r.kept_start : r.kept_end]
+        found[r.doc_id].add(texts[r.doc_id][r.start : r.end])
+    assert sum(len(found[i] & wanted[i]) for i in wanted) >= 54  # of 60; a few have too few whole paragraphs
+
+
 def test_line_chunks_keep_the_first_of_each(spark):
     block = "\n".join(" ".join(made_up(6)) for _ in range(12))
     texts = [*odd(), block, "new start\n" + block + "\nnew end", " ".join(made_up(30))]
