@@ -130,6 +130,19 @@ def test_passages_at_one_distance_are_found_each(spark):
     assert sum(len(found[i] & wanted[i]) for i in wanted) >= 54  # of 60; a few have too few whole paragraphs
 
 
+def test_earlier_phrases_do_not_hide_a_passage(spark):
+    shared, texts = [made_up(60) for _ in range(30)], []
+    for passage in shared:
+        for i in range(20):
+            at = i * 48 // 19
+            texts.append(" ".join([*made_up(30), *passage[at : at + 12], *made_up(30)]))
+    first = len(texts)
+    for passage in shared:
+        texts += [" ".join([*made_up(40), *passage, *made_up(40)]) for _ in range(2)]
+    found = {(r.doc_id, r.kept_doc_id) for r in passages.repeated_passages(frame(spark, texts)).where("n_words >= 60").collect()}
+    assert found <= {(i + 1, i) for i in range(first, len(texts), 2)} and len(found) >= 27
+
+
 def test_line_chunks_keep_the_first_of_each(spark):
     block = "\n".join(" ".join(made_up(6)) for _ in range(12))
     texts = [*odd(), block, "new start\n" + block + "\nnew end", " ".join(made_up(30))]
