@@ -16,6 +16,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def find_all(text: Column, pattern: str) -> Column:
+def find_all(text: Column, pattern: str | Column) -> Column:
     """All matches of a pattern."""
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))

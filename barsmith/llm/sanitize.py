@@ -1,12 +1,12 @@
 """Personal data, and the terms that give it away.
 
 Email addresses, IP addresses, card numbers and phone numbers are found by
-pattern.  A name that always stands beside one address reveals that address
-even when it is masked.  The corpus tells how strongly: the pointwise mutual
+pattern.  A name that always comes with one address reveals that address even
+when it is masked, wherever the two stand in a text.  The corpus tells how strongly: the pointwise mutual
 information of a term and an entity, measured over documents, is set against
 the information of the entity itself.  At a ratio of 1 the term occurs only
 with the entity, and whoever reads the one knows the other.  Terms at or above
-a threshold are removed around the entity, too.
+a threshold are removed from every document that holds the entity.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.columns import find_all, let
+from barsmith.llm.tables import stored
 
 _LOCAL = "A-Za-z0-9._%+-"
 #: Patterns by kind, in the order of the digest.  A match may not start inside
@@ -28,9 +29,7 @@ PATTERNS = {
 #: What a text must hold for a pattern to match at all.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){12}", "phone": r"\+[0-9]"}
 TERM = r"\p{L}{3,}+"
-#: Characters on either side of an entity in which terms are looked for.
-CONTEXT = 60
-#: Documents in which a term must stand beside an entity before it is judged.
+#: Documents that must hold both a term and an entity before the term is judged.
 SUPPORT = 3
 THRESHOLD = 0.9
 
@@ -58,9 +57,10 @@ def valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """All matches with ``start`` and ``end``, in characters: the text between them gives the places."""
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
 
     def add(done: Column, pair: Column) -> Column:
         start = F.coalesce(F.element_at(done, -1)["end"], F.lit(0)) + pair["gap"]
@@ -73,7 +73,7 @@ def matches(text: Column, pattern: str) -> Column:
         start = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("value")))
         return F.slice(F.aggregate(pairs, start, add), 2, F.size(values) + 1)
 
-    return F.when(text.rlike(pattern), let(find_all(text, pattern), place)).otherwise(none)
+    return F.when(F.rlike(text, pattern), let(find_all(text, pattern), place)).otherwise(none)
 
 
 def _items(text: Column, kind: str) -> Column:
@@ -91,33 +91,43 @@ def entities(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.concat(*(_items(text, kind) for kind in PATTERNS)).alias("found"))
 
 
+def _terms(text: Column) -> Column:
+    """The distinct words of a text outside its email addresses, as written; no other item has letters."""
+    return F.array_distinct(find_all(F.regexp_replace(text, PATTERNS["email"], " "), TERM))
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame, threshold: float = THRESHOLD, support: int = SUPPORT) -> DataFrame:
-    """``doc_id`` and ``terms``: places of the words near an entity that reveal it.
+    """``doc_id`` and ``terms``: the words of a document, in lower case, that reveal an entity in it.
 
-    All documents count towards how common a term is.  An entity or a pair
-    seen in fewer than ``support`` documents gives no estimate and no term.
-    """
-    near = found.where("size(found) > 0").select("doc_id", "text", "found", F.explode("found").alias("e"))
-    entity = F.lower(F.concat("e.kind", F.lit(":"), F.when(F.col("e.kind") == "email", F.col("e.value")).otherwise(_digits(F.col("e.value")))))
+    A term counts wherever it stands in a document.  An entity or a pair seen in
+    fewer than ``support`` documents gives no estimate and no term.
 
-    def beside(start: Column, end: Column) -> Column:
-        window = F.substring(F.col("text"), start + 1, end - start)
-        return F.transform(matches(window, TERM), lambda m: F.struct((start + m["start"]).alias("start"), (start + m["end"]).alias("end"), F.lower(m["value"]).alias("term")))
+    A pair is never more frequent than its entity, so a term in more than
+    ``n * (n_entity / n) ** threshold`` documents cannot reveal it.  Pairs are
+    made of the rarer terms only.
+    """
+    entity = lambda e: F.lower(F.concat(e["kind"], F.lit(":"), F.when(e["kind"] == "email", e["value"]).otherwise(_digits(e["value"]))))
+    lower = F.array_distinct(F.transform(_terms(F.col("text")), lambda t: F.lower(t)))
+    holders = found.where("size(found) > 0").select("doc_id", F.array_distinct(F.transform("found", entity)).alias("entities"), lower.alias("terms"))
+    holders = stored(holders)  # read twice
+    held = holders.select("doc_id", F.explode("entities").alias("entity"))
 
-    start, end = F.col("e.start"), F.col("e.end")
-    sides = beside(F.greatest(start - CONTEXT, F.lit(0)), start), beside(end, end + CONTEXT)
-    terms = near.select("doc_id", entity.alias("entity"), "found", F.explode(F.concat(*sides)).alias("t"))
-    terms = terms.where(~F.exists("found", lambda f: (f["start"] < F.col("t.end")) & (f["end"] > F.col("t.start")))).select("doc_id", "entity", "t.*")
+    total = docs.agg(F.count("*").alias("n"))
+    rare = F.col("n") * F.pow(F.col("n_entity") / F.col("n"), F.lit(threshold)) * (1 + 1e-9)
+    entity_docs = held.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= support)
+    entity_docs = entity_docs.crossJoin(F.broadcast(total)).where("n_entity < n").withColumn("most", rare)  # a single row
+    held = stored(held.join(entity_docs, "entity"))  # read twice
 
-    entity_docs = near.select("doc_id", entity.alias("entity")).distinct().groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= support)
-    pairs = terms.select("doc_id", "entity", "term").distinct().groupBy("entity", "term").agg(F.count("*").alias("n_pair")).where(F.col("n_pair") >= support)
     words = docs.select(F.explode(F.array_distinct(find_all(F.lower("text"), TERM))).alias("term"))
     common = words.groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term") >= support)
-    total = docs.agg(F.count("*").alias("n"))
+    able = holders.join(held.groupBy("doc_id").agg(F.max("most").alias("most_any")), "doc_id")
+    terms = able.select("doc_id", "most_any", F.explode("terms").alias("term")).join(common, "term").where("n_term <= most_any")
+    pairs = stored(terms.join(held, "doc_id").where("n_term <= most").select("doc_id", "entity", "term", "n_term", "n_entity", "n"))  # read twice
+
+    judged = pairs.groupBy("entity", "term", "n_term", "n_entity", "n").agg(F.count("*").alias("n_pair")).where(F.col("n_pair") >= support)
     shared = F.log2(F.col("n_pair") * F.col("n") / (F.col("n_entity") * F.col("n_term")))
-    judged = pairs.join(entity_docs, "entity").join(common, "term").crossJoin(F.broadcast(total))  # a single row
-    revealing = judged.where((F.col("n_entity") < F.col("n")) & (shared >= threshold * F.log2(F.col("n") / F.col("n_entity")))).select("entity", "term")
-    return terms.join(revealing, ["entity", "term"]).groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms"))
+    revealing = judged.where(shared >= threshold * F.log2(F.col("n") / F.col("n_entity"))).select("entity", "term")
+    return pairs.join(revealing, ["entity", "term"]).groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
 
 
 def find_personal(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -128,7 +138,13 @@ def find_personal(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     docs = docs.select("doc_id", "text")
     found = entities(docs)
     none = F.array().cast("array<struct<start:int,end:int>>")
-    return found.select("doc_id", "found").join(revealing_terms(docs, found, threshold), "doc_id", "left").withColumn("terms", F.coalesce("terms", none))
+    text = F.when(F.size("found") > 0, F.col("text"))  # no other text has terms to look for
+    joined = found.select("doc_id", "found", text.alias("text")).join(revealing_terms(docs, found, threshold), "doc_id", "left")
+    written = F.filter(_terms(F.col("text")), lambda t: F.array_contains("terms", F.lower(t)))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(written, "|"), F.lit(r")(?!\p{L})"))
+    places = let(pattern, lambda p: F.transform(matches(F.col("text"), p), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"))))
+    apart = F.filter(places, lambda t: ~F.exists("found", lambda f: (f["start"] < t["end"]) & (f["end"] > t["start"])))
+    return joined.select("doc_id", "found", F.when(F.col("terms").isNotNull(), apart).otherwise(none).alias("terms"))
 
 
 def sanitize(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -204,6 +204,16 @@ def test_personal_data_is_masked_with_what_reveals_it(spark):
     assert all(clean[i] == texts[i] for i in range(n))
 
 
+def test_revealing_names_go_from_the_whole_text(spark):
+    # Made-up names and addresses.
+    letters = [f"Dear {' '.join(made_up(3))}, Zephyrine here. {' '.join(made_up(60))} ZEPHYRINE {' '.join(made_up(60))} zeph@mail.example" for _ in range(5)]
+    texts = [*letters, *("Dear all here " + " ".join(made_up(60)) for _ in range(200)), "Quillon Zephyrines"]
+    clean = {r.doc_id: r.text for r in sanitize.sanitize(frame(spark, texts)).collect()}
+    for i in range(5):
+        assert "zephyrine" not in clean[i].lower() and clean[i].endswith("<email>") and clean[i].startswith("Dear ")
+    assert all(clean[i] == texts[i] for i in range(5, len(texts)))
+
+
 def test_languages_of_held_out_texts(spark):
     endings = {"en": "ing", "de": "ung", "fr": "eux", "es": "ado"}
     rows = [(i, " ".join(w + endings[lang] for w in made_up(30)), lang) for i, lang in enumerate(list(endings) * 60)]
