@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.llm.tables import stored
 from barsmith.llm.texts import Words, blocks, words
 
 WINDOW = 10
@@ -182,15 +183,16 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     An item of fewer words is one phrase; items and documents without words
     match nothing.  Returns ``doc_id, n_words, n_hit, n_items, items_sha256,
     contaminated, items, spans``; ``spans`` are merged and count characters of
-    the text, end exclusive.  The items are searched in blocks of bounded size,
-    one pass over ``docs`` for each.
+    the text, end exclusive.  Every row of ``docs`` and of the items counts for
+    itself, whatever ids repeat.  The items are searched in blocks of bounded
+    size, one pass over ``docs`` for each.
     """
     items = benchmark.selectExpr("cast(item_id as string) as item_id", "cast(text as string) as text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = 1 + size // ITEMS_BYTES
     shape = "doc_id long, n_words long, items array<string>, spans array<struct<start:long,end:long,words:long,first:long>>"
 
-    def search(block: DataFrame) -> DataFrame:
+    def search(docs: DataFrame, block: DataFrame) -> DataFrame:
         rows = block.collect()  # of bounded size
         names = np.array([r.item_id for r in rows], dtype=object)
         phrases = Phrases([r.text for r in rows], window)
@@ -238,7 +240,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
         return docs.selectExpr("cast(doc_id as long) as doc_id", "cast(text as string) as text").mapInArrow(run, shape)
 
-    found = search(items) if passes == 1 else _merged([search(items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k)) for k in range(passes)])
+    if passes == 1:
+        found = search(docs, items)
+    else:
+        numbered = stored(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")))  # the same numbers in every pass
+        rows = numbered.select(F.col("row").alias("doc_id"), "text")
+        parts = [search(rows, items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k)) for k in range(passes)]
+        ids = numbered.select("row", F.col("doc_id").cast("long").alias("doc_id"))
+        found = _merged(parts).withColumnRenamed("doc_id", "row").join(ids, "row")
     names = F.array_sort("items")
     return found.select(
         "doc_id",
@@ -253,17 +262,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
 
 def _merged(parts: list[DataFrame]) -> DataFrame:
-    """Results of several passes as one: items side by side, overlapping spans as one."""
+    """Results of several passes as one: items side by side, spans that overlap or touch as one."""
     every = parts[0]
     for part in parts[1:]:
         every = every.union(part)
     grouped = every.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
+        F.flatten(F.collect_list("items")).alias("items"),
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
     )
     merged = """aggregate(spans, cast(array() as array<struct<start:long,end:long,words:long,first:long>>), (done, x) ->
-        if(size(done) > 0 and x.first < done[size(done) - 1].first + done[size(done) - 1].words,
+        if(size(done) > 0 and x.first <= done[size(done) - 1].first + done[size(done) - 1].words,
            concat(slice(done, 1, size(done) - 1), array(named_struct(
                'start', done[size(done) - 1].start, 'end', greatest(done[size(done) - 1].end, x.end),
                'words', greatest(done[size(done) - 1].words, x.first + x.words - done[size(done) - 1].first), 'first', done[size(done) - 1].first))),

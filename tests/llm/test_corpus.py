@@ -66,6 +66,17 @@ def test_benchmark_passages_equal_a_plain_search(spark):
         assert len(hit) == sum(len(plain_words(text[s.start : s.end])) for s in found[i].spans)
 
 
+def test_benchmark_passages_are_the_same_in_several_passes(spark, monkeypatch):
+    items = [made_up(12) for _ in range(8)]
+    bench = spark.createDataFrame([(str(i // 2), " ".join(w)) for i, w in enumerate([*items, items[0], items[0]])], "item_id string, text string")
+    texts = [" ".join([*made_up(9), *items[i % 8], *items[(i + 3) % 8], *made_up(9)]) for i in range(16)] + odd()
+    docs = spark.createDataFrame([(None if i % 3 else i % 2, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    once = decontamination.find_passages(docs, bench).collect()
+    monkeypatch.setattr(decontamination, "ITEMS_BYTES", 300)
+    assert sorted(map(repr, decontamination.find_passages(docs, bench).collect())) == sorted(map(repr, once))
+    assert len(once) == len(texts)
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     texts = odd()
     for _ in range(25):
