@@ -228,11 +228,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     neighbours and is judged by its markup alone.  Rows that repeat give repeated
     results.
     """
-    parsed = stored(parse(pages).withColumn("row", F.monotonically_increasing_id()))
+    parsed = parse(pages)
+    # The texts stay out of the intermediate table; parsing a page again costs less than keeping them.
+    known = parsed.where("host is not null").select("host", "path", "digest", "lines")
+    known = stored(known.withColumn("row", F.monotonically_increasing_id()))
     # Pages of a host with the same text have the neighbours of the first one, as copies tell nothing about each other.
-    firsts = parsed.where("host is not null").groupBy("host", "digest").agg(F.min(F.struct("path", "row")).alias("at"))
+    firsts = known.groupBy("host", "digest").agg(F.min(F.struct("path", "row")).alias("at"))
     firsts = stored(firsts.select("host", "digest", "at.path", "at.row"))
-    sent = parsed.select(F.col("row").alias("near"), "lines").join(neighbours(firsts), "near").groupBy("row").agg(F.collect_list("lines").alias("others"))
+    sent = known.select(F.col("row").alias("near"), "lines").join(neighbours(firsts), "near").groupBy("row").agg(F.collect_list("lines").alias("others"))
     sent = firsts.join(sent, "row").select("host", "digest", "others")
     names = ["page_id", "url", "text", "n_chars"]
 
