@@ -26,13 +26,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.tables import stored
-from barsmith.llm.texts import blocks
+from barsmith.llm.texts import blocks, mix
 
 LONGEST = 5
 LEAST_COUNT = 100
 TOP = 2000
 #: One word in about so many begins a chunk.
-EVERY = 11
+EVERY = 31
 #: Bits of the table of frequent phrases, as a power of two: 4 MB, however many there are.
 TABLE_BITS = 25
 
@@ -87,18 +87,25 @@ def parse(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
     return chunks.groupBy("lang", "chunk", "own").agg(F.sum("n").alias("n"))
 
 
-def _slots(lang: pa.Array, phrase: pa.Array) -> np.ndarray:
-    """Place of each phrase in the bit table."""
-    keys = pc.binary_join_element_wise(pc.cast(lang, pa.string()), phrase, "\t").to_pylist()
-    return np.fromiter((zlib.crc32(k.encode()) for k in keys), np.int64, len(keys)) >> (32 - TABLE_BITS)
+def _slots(lang: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
+    """Place of each phrase in the bit table, from hashes of its language and its words."""
+    value = lang
+    for word in words:
+        value = mix(value * np.uint64(31) + word)
+    return (value >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
-def bit_table(phrases: DataFrame) -> np.ndarray:
-    """A bit for each phrase (``lang, phrase``), some shared, in a table of fixed size."""
+def _hashes(names: pa.Array) -> np.ndarray:
+    return np.fromiter((zlib.crc32(n.encode()) for n in names.to_pylist()), np.uint64, len(names))
+
+
+def bit_table(phrases: DataFrame, size: int) -> np.ndarray:
+    """A bit for each phrase (``lang, phrase``) of ``size`` words, some shared, in a table of fixed size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = _slots(batch.column(0), batch.column(1))
+            words = _hashes(pc.list_flatten(pc.split_pattern(batch.column(1), " "))).reshape(-1, size)
+            slots = _slots(_hashes(batch.column(0)), list(words.T))
             yield pa.RecordBatch.from_arrays([pa.array(slots >> 5), pa.array(np.int64(1) << (slots & 31))], ["word", "bits"])
 
     table = np.zeros(1 << (TABLE_BITS - 5), np.uint32)
@@ -108,11 +115,12 @@ def bit_table(phrases: DataFrame) -> np.ndarray:
 
 
 def count_phrases(chunks: DataFrame, size: int, shorter: np.ndarray | None) -> DataFrame:
-    """``lang, phrase, n`` of the phrases of ``size`` words; those with an infrequent part may be missing."""
+    """``lang, phrase, n`` of the phrases of ``size`` words; most of those with a part that ``shorter`` lacks are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column(0).dictionary_encode()
+            lang_hashes = _hashes(langs.dictionary)
             for block in blocks(batch.column(1)):
                 starts, ends, _ = _words(block.data, block.offsets)
                 # Places alternate between words and what is between them.
@@ -120,35 +128,31 @@ def count_phrases(chunks: DataFrame, size: int, shorter: np.ndarray | None) -> D
                 spans = pa.BinaryArray.from_buffers(pa.binary(), len(places) - 1, [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(block.data)])
                 encoded = spans.take(pa.array(np.arange(0, len(places) - 1, 2))).cast(pa.string()).dictionary_encode()
                 word, words = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+                here = slice(block.first, block.first + block.rows)
                 row = np.searchsorted(block.offsets, starts, side="right") - 1
                 first = np.searchsorted(row, np.arange(block.rows + 1))
-                own = batch.column(2).to_numpy()[block.first : block.first + block.rows]
-                weight = batch.column(3).to_numpy()[block.first : block.first + block.rows]
-                lang = langs.indices.to_numpy()[block.first : block.first + block.rows].astype(np.int64)
-                # ``at`` is where phrases begin, ``code`` numbers the distinct ones of a language.
-                at, code, shown = np.arange(len(word)), word + lang[row] * len(words), None
-                for n in range(1, size + 1):
-                    if n > 1:
-                        fits = at + n - 1 < first[row[at] + 1]
-                        at, code = at[fits], code[fits] * len(words) + word[at[fits] + n - 1]
-                    if n == size:
-                        fits = at - first[row[at]] < own[row[at]]
-                        at, code = at[fits], code[fits]
-                    distinct, one, code = np.unique(code, return_index=True, return_inverse=True)
-                    name = langs.dictionary.take(pa.array(lang[row[at[one]]]))
-                    if n in (size - 1, size):
-                        shown = pc.binary_join_element_wise(*(words.take(pa.array(word[at[one] + k])) for k in range(n)), " ")
-                    if n == size - 1:
-                        # Both parts must be frequent: the phrase without its last word, and without its first.
-                        slots = _slots(name, shown)
-                        often = (shorter[slots >> 3] >> (slots & 7) & 1).astype(bool)[code]
-                        able = np.zeros(len(word) + 1, bool)
-                        able[at] = often
-                        keep = able[at] & able[at + 1]
-                        at, code = at[keep], code[keep]
-                if len(at):
-                    total = np.bincount(code, weight[row[at]]).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays([name, shown, pa.array(total)], ["lang", "phrase", "n"])
+                own, weight = (batch.column(c).to_numpy()[here] for c in (2, 3))
+                lang = langs.indices.to_numpy()[here].astype(np.int64)
+                # A phrase begins among its chunk's own words and ends inside the chunk.
+                at = np.arange(len(word))
+                at = at[(at - first[row] < own[row]) & (at + size <= first[row + 1])]
+                if shorter is not None:
+                    # Both parts must be frequent: the phrase without its last word, and without its first.
+                    hashes, seed = _hashes(words)[word], lang_hashes[lang[row]]
+                    for begin in (0, 1):
+                        slots = _slots(seed[at], [hashes[at + begin + k] for k in range(size - 1)])
+                        at = at[shorter[slots >> 3] >> (slots & 7) & 1 == 1]
+                if not len(at):
+                    continue
+                code = lang[row[at]]
+                for k in range(size):
+                    code = code * len(words) + word[at + k]
+                    if k % 2 or k == size - 1:  # number the distinct ones anew before they outgrow 64 bits
+                        _, one, code = np.unique(code, return_index=True, return_inverse=True)
+                phrase = pc.binary_join_element_wise(*(words.take(pa.array(word[at[one] + k])) for k in range(size)), " ")
+                name = langs.dictionary.take(pa.array(lang[row[at[one]]]))
+                total = np.bincount(code, weight[row[at]]).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([name, phrase, pa.array(total)], ["lang", "phrase", "n"])
 
     counted = chunks.select("lang", "chunk", "own", "n").mapInArrow(run, "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
@@ -160,7 +164,7 @@ def frequent_phrases(chunks: DataFrame, longest: int = LONGEST, least: int = LEA
     for size in range(1, longest + 1):
         level = stored(count_phrases(chunks, size, shorter).where(F.col("n") >= least).select("lang", "phrase", F.lit(size).alias("size"), "n"))
         found.append(level)
-        shorter = bit_table(level)
+        shorter = bit_table(level, size)
     all_sizes = found[0]
     for level in found[1:]:
         all_sizes = all_sizes.union(level)
