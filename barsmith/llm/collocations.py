@@ -8,9 +8,10 @@ often as the chunk occurs.  Neighbouring chunks overlap by one word less than
 the longest phrase has, and a phrase belongs to the chunk that owns its first
 word, so each occurrence counts once.
 
-Phrases are counted by growing length.  A phrase can be frequent only if the two
-that are one word shorter are; a bit table of fixed size, sent to all tasks, tells
-most of the others apart before the shuffle.  The counts themselves are exact.
+Words are counted first, then pairs of frequent words, then longer phrases of
+frequent pairs, as no phrase is more frequent than its parts.  A bit table of
+fixed size, sent to all tasks, tells most of the others apart before the shuffle.
+The counts themselves are exact.
 """
 
 from __future__ import annotations
@@ -114,8 +115,8 @@ def bit_table(phrases: DataFrame, size: int) -> np.ndarray:
     return table.view(np.uint8)
 
 
-def count_phrases(chunks: DataFrame, size: int, shorter: np.ndarray | None) -> DataFrame:
-    """``lang, phrase, n`` of the phrases of ``size`` words; most of those with a part that ``shorter`` lacks are left out."""
+def count_phrases(chunks: DataFrame, sizes: range, parts: np.ndarray | None = None, part: int = 0) -> DataFrame:
+    """``lang, phrase, n`` of the phrases of ``sizes`` words; most of those with ``part`` words in a row that ``parts`` lacks are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,26 +134,28 @@ def count_phrases(chunks: DataFrame, size: int, shorter: np.ndarray | None) -> D
                 first = np.searchsorted(row, np.arange(block.rows + 1))
                 own, weight = (batch.column(c).to_numpy()[here] for c in (2, 3))
                 lang = langs.indices.to_numpy()[here].astype(np.int64)
+                able = np.ones(len(word) + 1, bool)
+                if parts is not None:
+                    hashes, n = _hashes(words)[word], len(word) - part + 1
+                    slots = _slots(lang_hashes[lang[row[:n]]], [hashes[k : n + k] for k in range(part)])
+                    able[:n] = parts[slots >> 3] >> (slots & 7) & 1
                 # A phrase begins among its chunk's own words and ends inside the chunk.
-                at = np.arange(len(word))
-                at = at[(at - first[row] < own[row]) & (at + size <= first[row + 1])]
-                if shorter is not None:
-                    # Both parts must be frequent: the phrase without its last word, and without its first.
-                    hashes, seed = _hashes(words)[word], lang_hashes[lang[row]]
-                    for begin in (0, 1):
-                        slots = _slots(seed[at], [hashes[at + begin + k] for k in range(size - 1)])
-                        at = at[shorter[slots >> 3] >> (slots & 7) & 1 == 1]
-                if not len(at):
-                    continue
-                code = lang[row[at]]
-                for k in range(size):
-                    code = code * len(words) + word[at + k]
-                    if k % 2 or k == size - 1:  # number the distinct ones anew before they outgrow 64 bits
-                        _, one, code = np.unique(code, return_index=True, return_inverse=True)
-                phrase = pc.binary_join_element_wise(*(words.take(pa.array(word[at[one] + k])) for k in range(size)), " ")
-                name = langs.dictionary.take(pa.array(lang[row[at[one]]]))
-                total = np.bincount(code, weight[row[at]]).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([name, phrase, pa.array(total)], ["lang", "phrase", "n"])
+                mine, left = np.arange(len(word)) - first[row] < own[row], first[row + 1] - np.arange(len(word))
+                for size in sizes:
+                    at = np.flatnonzero(mine & (left >= size))
+                    for k in range(size - part + 1 if part else 0):
+                        at = at[able[at + k]]
+                    if not len(at):
+                        break
+                    code = lang[row[at]]
+                    for k in range(size):
+                        code = code * len(words) + word[at + k]
+                        if k % 2 or k == size - 1:  # number the distinct ones anew before they outgrow 64 bits
+                            _, one, code = np.unique(code, return_index=True, return_inverse=True)
+                    phrase = pc.binary_join_element_wise(*(words.take(pa.array(word[at[one] + k])) for k in range(size)), " ")
+                    name = langs.dictionary.take(pa.array(lang[row[at[one]]]))
+                    total = np.bincount(code, weight[row[at]]).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([name, phrase, pa.array(total)], ["lang", "phrase", "n"])
 
     counted = chunks.select("lang", "chunk", "own", "n").mapInArrow(run, "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
@@ -160,15 +163,14 @@ def count_phrases(chunks: DataFrame, size: int, shorter: np.ndarray | None) -> D
 
 def frequent_phrases(chunks: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT) -> DataFrame:
     """``lang, phrase, size, n``: all phrases of up to ``longest`` words with at least ``least`` occurrences."""
-    found, shorter = [], None
-    for size in range(1, longest + 1):
-        level = stored(count_phrases(chunks, size, shorter).where(F.col("n") >= least).select("lang", "phrase", F.lit(size).alias("size"), "n"))
-        found.append(level)
-        shorter = bit_table(level, size)
-    all_sizes = found[0]
-    for level in found[1:]:
-        all_sizes = all_sizes.union(level)
-    return all_sizes
+
+    def often(counted: DataFrame) -> DataFrame:
+        size = F.size(F.split("phrase", " ")).alias("size")
+        return stored(counted.where(F.col("n") >= least).select("lang", "phrase", size, "n"))
+
+    words = often(count_phrases(chunks, range(1, 2)))
+    pairs = often(count_phrases(chunks, range(2, 3), bit_table(words, 1), 1))
+    return words.union(pairs).union(often(count_phrases(chunks, range(3, longest + 1), bit_table(pairs, 2), 2)))
 
 
 def _exact(column: str) -> Column:
