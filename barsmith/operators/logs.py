@@ -31,14 +31,18 @@ def _tiebreak() -> list[Column]:
     return [x for c in cols for x in _asc_nulls_last(c)]
 
 
+def arm_priority() -> Column:
+    """What comes first among rows of one arm and minute."""
+    return F.struct(F.col("log_path"), *_asc_nulls_last("equity"), *_tiebreak())
+
+
 def arm_rows(logs: DataFrame) -> DataFrame:
     """One row per (symbol, tag, datetime): of rows sharing a minute, the one whose log path, then equity text, sorts first.
 
     Exact repeats collapse automatically (they are the same candidate).
     """
     rest = [c for c in LOG_COLUMNS if c not in ("symbol", "tag", "datetime")]
-    prio = F.struct(F.col("log_path"), *_asc_nulls_last("equity"), *_tiebreak())
-    out = logs.groupBy("symbol", "tag", "datetime").agg(F.min_by(F.struct(*rest), prio).alias("_r"))
+    out = logs.groupBy("symbol", "tag", "datetime").agg(F.min_by(F.struct(*rest), arm_priority()).alias("_r"))
     return out.select("symbol", "tag", "datetime", *[F.col("_r")[c].alias(c) for c in rest])
 
 

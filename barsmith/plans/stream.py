@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators import joins as J
+from barsmith.operators import logs as L
 from barsmith.operators import messages as M
 from barsmith.operators.sequence import number_rows
 from barsmith.plans.dataset import STITCH_INTEREST_SERIES_SQL, load_side
 from barsmith.session import ensure_utc, scratch_path
 from barsmith.sources.tables import table
 from barsmith.streaming import bars as S
+from barsmith.streaming import running as R
+from barsmith.streaming.series import Series
 
 
 def _source(root: str) -> str:
@@ -83,6 +86,34 @@ def stream_interest_enrich(spark: SparkSession, root: str) -> DataFrame:
     return interest_enrich(stream_bars_to_table(spark, root), load_side(spark, root))
 
 
+def run_features(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the indicators under ``out`` up to date with the messages in ``source`` and return them."""
+    ensure_utc(spark)
+    results = {name: "double" for name in R.INDICATORS}
+    series = Series(out, ["symbol"], "datetime", F.struct("recv_time", "payload"), ["open", "high", "low", "close"], R.indicators_step, results)
+    series.run(M.closed_bars(S.message_stream(spark, source, max_files_per_trigger), keep_payload=True)).awaitTermination()
+    return series.read(spark)
+
+
+def stream_features(spark: SparkSession, root: str) -> DataFrame:
+    """Indicators of every streamed bar over the whole stream of its symbol."""
+    return run_features(spark, _source(root), scratch_path(spark, "stream-features"))
+
+
+def run_positions(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the positions under ``out`` up to date with the logged decisions in ``source`` and return them."""
+    ensure_utc(spark)
+    results = {"scored": "boolean", "action": "string", "equity": "double"}
+    series = Series(out, ["symbol", "tag"], "datetime", L.arm_priority(), ["close", "pred_ret", "proba"], R.positions_step, results)
+    series.run(S.message_stream(spark, source, max_files_per_trigger)).awaitTermination()
+    return series.read(spark).drop("scored")
+
+
+def stream_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Action and account value of every scored row of every arm, by the live rule."""
+    return run_positions(spark, f"{root.rstrip('/')}/decision_logs.parquet", scratch_path(spark, "stream-positions"))
+
+
 STREAM_WARMUP_GATE_SQL = f"""WITH t AS ({M.STREAM_BARS_TO_TABLE_SQL}),
 n AS (SELECT symbol, datetime, row_number() OVER (PARTITION BY symbol ORDER BY datetime) AS bar_no FROM t)
 SELECT symbol, datetime, bar_no,
