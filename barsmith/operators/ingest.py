@@ -79,17 +79,19 @@ def dump_file_report(dumps: DataFrame) -> DataFrame:
     )
 
 
-def clean_bars(dumps: DataFrame) -> DataFrame:
+def clean_bars(dumps: DataFrame, with_file: bool = False) -> DataFrame:
     """One bar per (symbol, minute) from complete, non-header lines.
 
     Among lines of the same minute, the one from the file whose path sorts
     first (byte order), then the lowest line number, wins.  The choice is an
     aggregate, so repeated minutes are combined map-side before the shuffle.
+    ``with_file`` adds ``source_file``, the file of that line.
     """
+    columns = [*OHLCV, "source_file"] if with_file else OHLCV
     lines = decode_lines(dumps).filter(~F.col("is_incomplete") & F.col("datetime").isNotNull())
-    pick = F.min_by(F.struct(*[F.col(c) for c in OHLCV]), F.struct("source_file", "line_no"))
+    pick = F.min_by(F.struct(*columns), F.struct("source_file", "line_no"))
     bars = lines.groupBy("symbol", "datetime").agg(pick.alias("_bar"))
-    return bars.select("symbol", "datetime", *[F.col("_bar")[c].alias(c) for c in OHLCV])
+    return bars.select("symbol", "datetime", *[F.col("_bar")[c].alias(c) for c in columns])
 
 
 def find_gaps(bars: DataFrame, keys: tuple[str, ...] = ("symbol",), time: str = "datetime") -> DataFrame:
