@@ -202,7 +202,7 @@ def encode_decode(docs: DataFrame, model_path: str | None = None, texts: bool =
         coder = encoder(model)
         vocabulary = coder.vocabulary
         begin, end = pack(vocabulary.begin), pack(vocabulary.end)
-        for batch in (b.slice(at, 1000) for b in batches for at in range(0, len(b), 1000)):
+        for batch in (b.slice(at, 250) for b in batches for at in range(0, len(b), 250)):
             out: dict[str, list] = {name: [] for name in ("n", "ids_sha", "text_sha", "ids", "text")}
             for value in batch.column(1):
                 packed = begin + coder.encode(value.as_py() or "") + end
@@ -220,6 +220,7 @@ def encode_decode(docs: DataFrame, model_path: str | None = None, texts: bool =
                 columns += [pa.array(out["ids"], pa.list_(pa.int32())), pa.array(out["text"], pa.string())]
                 names += ["ids", "decoded"]
             yield pa.RecordBatch.from_arrays(columns, names)
+            pa.default_memory_pool().release_unused()
 
     return docs.selectExpr("cast(doc_id as long) as doc_id", "cast(text as string) as text").mapInArrow(run, shape)
 

@@ -18,7 +18,7 @@ def stored(df: DataFrame, name: str = "table") -> DataFrame:
 
 def written(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to the new folder ``path`` and read it from there."""
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

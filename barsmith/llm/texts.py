@@ -67,6 +67,7 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES, rows: int = 1 << 16) -> I
         end = min(max(end, row + 1), row + rows, len(column))
         yield Block(row, end - row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
         row = end
+    pa.default_memory_pool().release_unused()  # workers live on, and others need what a large batch took
 
 
 class Words(NamedTuple):
