@@ -257,19 +257,3 @@ def running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: s
     days = days.select(*keys, "_rmbk", F.max("_rmday").over(wd).alias("_rmc"))
     d = d.join(days, [*keys, "_rmbk"], "left")
     return d.withColumn(out, F.greatest(F.col("_rmin"), F.col("_rmc"))).drop("_rmbk", "_rmin", "_rmc")
-
-
-def running_product(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str, out: str, exclusive: bool = False) -> DataFrame:
-    """Running product of ``col`` per key in ``order`` (first column a timestamp), carried across day buckets.
-
-    ``exclusive`` gives the product of the rows strictly before each row (1 for the first).
-    """
-    d = df.withColumn("_rpbk", F.date_trunc("day", F.col(order[0])))
-    hi = -1 if exclusive else 0
-    w = Window.partitionBy(*keys, "_rpbk").orderBy(*order).rowsBetween(Window.unboundedPreceding, hi)
-    d = d.withColumn("_rpin", F.coalesce(F.product(col).over(w), F.lit(1.0)))
-    days = d.groupBy(*keys, "_rpbk").agg(F.product(col).alias("_rpday"))
-    wd = Window.partitionBy(*keys).orderBy("_rpbk").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(*keys, "_rpbk", F.coalesce(F.product("_rpday").over(wd), F.lit(1.0)).alias("_rpc"))
-    d = d.join(days, [*keys, "_rpbk"], "left")
-    return d.withColumn(out, F.col("_rpc") * F.col("_rpin")).drop("_rpbk", "_rpin", "_rpc")
