@@ -127,8 +127,8 @@ def count_phrases(chunks: DataFrame, sizes: range, parts: np.ndarray | None = No
                 # Places alternate between words and what is between them.
                 places = np.stack([starts, ends], 1).ravel()
                 spans = pa.BinaryArray.from_buffers(pa.binary(), len(places) - 1, [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(block.data)])
-                encoded = spans.take(pa.array(np.arange(0, len(places) - 1, 2))).cast(pa.string()).dictionary_encode()
-                word, words = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+                encoded = spans.take(pa.array(np.arange(0, len(places) - 1, 2))).dictionary_encode()
+                word, words = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary.cast(pa.string())
                 here = slice(block.first, block.first + block.rows)
                 row = np.searchsorted(block.offsets, starts, side="right") - 1
                 first = np.searchsorted(row, np.arange(block.rows + 1))
