@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 LANDED = (
     "kline_dumps",
     "kline_messages",
+    "live_messages",
     "interest_extracts",
     "decision_logs",
     "training_store",
