@@ -8,7 +8,6 @@ pair of languages votes.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -36,7 +35,6 @@ FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in code
 BUCKETS = 2048
 #: Labelled rows of a language that training uses, on average; more rows are drawn down to it by a hash of the id.
 SAMPLE_PER_LANGUAGE = 800
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def histograms(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -142,7 +140,7 @@ def predict(docs: DataFrame, model: dict) -> DataFrame:
             for first, x in histograms(texts):
                 best, score = scores(model, x) if languages else (np.zeros(len(x), np.int64), np.zeros(len(x)))
                 for text, i, s in zip(texts.slice(first, len(x)), best.tolist(), score.tolist()):
-                    known = bool(languages) and LETTER.search(text.as_py() or "") is not None
+                    known = bool(languages) and any(map(str.isalpha, text.as_py() or ""))
                     names.append(languages[i] if known else "und")
                     sure.append(s if known else 0.0)
             columns = [*batch.columns, pa.array(names, pa.string()), pa.array(sure, pa.float64())]

@@ -67,12 +67,12 @@ def drop_repeated(docs: DataFrame) -> DataFrame:
     Null texts stay null.  A text of which every line is a repeat becomes
     empty.  Ids must be distinct.
     """
-    removed = repeated_lines(docs).withColumnRenamed("doc_id", "_doc_id")
+    removed = repeated_lines(docs).toDF("_doc_id", "_removed")
     others = [F.col(c) for c in docs.columns if c not in ("text", "n_removed")]
-    rest = F.transform(chunks(F.col("text"), F.col("removed")), lambda c: c["text"])
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
-    joined = docs.drop("n_removed", "removed").join(removed, F.col("doc_id") == F.col("_doc_id"), "left")
-    return joined.select(*others, text.alias("text"), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
+    rest = F.transform(chunks(F.col("text"), F.col("_removed")), lambda c: c["text"])
+    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
+    joined = docs.drop("n_removed").join(removed, F.col("doc_id") == F.col("_doc_id"), "left")
+    return joined.select(*others, text.alias("text"), F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed"))
 
 
 def clean_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -149,11 +149,11 @@ def find_personal(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 def sanitize(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with personal data generalised to its kind, as in ``<email>``, and revealing terms removed."""
-    spans = find_personal(docs, threshold).withColumnRenamed("doc_id", "_doc_id")
+    spans = find_personal(docs, threshold).toDF("_doc_id", "_found", "_terms")
     mask = F.array_sort(
         F.concat(
-            F.transform("found", lambda f: F.struct(f["start"].alias("start"), f["end"].alias("end"), F.concat(F.lit("<"), f["kind"], F.lit(">")).alias("by"))),
-            F.transform("terms", lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), F.lit("").alias("by"))),
+            F.transform("_found", lambda f: F.struct(f["start"].alias("start"), f["end"].alias("end"), F.concat(F.lit("<"), f["kind"], F.lit(">")).alias("by"))),
+            F.transform("_terms", lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), F.lit("").alias("by"))),
         )
     )
 
@@ -165,7 +165,7 @@ def sanitize(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     masked = F.aggregate(mask, F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), write)
     whole = let(masked, lambda m: F.concat(m["text"], F.substring(F.col("text"), m["at"] + 1, F.char_length("text"))))
     joined = docs.join(spans, F.col("doc_id") == F.col("_doc_id"), "left")
-    return joined.select(*(F.when(F.size(F.coalesce("found", F.array())) > 0, whole).otherwise(F.col("text")).alias("text") if c == "text" else docs[c] for c in docs.columns))
+    return joined.select(*(F.when(F.size(F.coalesce("_found", F.array())) > 0, whole).otherwise(F.col("text")).alias("text") if c == "text" else docs[c] for c in docs.columns))
 
 
 def spans_text(found: Column) -> Column:

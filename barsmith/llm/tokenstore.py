@@ -34,7 +34,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -124,13 +124,13 @@ class WordEncoder(dict):
 
     The tokenizer splits a text before every single space that a visible
     character follows, so words can be encoded one by one and their ids kept.
-    Texts with other spacing are encoded whole.
+    Texts with other spacing, or with a special token in them, are encoded whole.
     """
 
     def __init__(self, model: str, dtype: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.packed = [x.tobytes() for x in np.arange(self.tokenizer.get_vocab_size(), dtype=dtype)]
         self.bare: dict[str, bytes] = {}
 
@@ -168,7 +168,7 @@ class WordEncoder(dict):
         return self.without_space(text)
 
     def encode(self, text: str) -> bytes:
-        if _LOOSE_SPACE.search(text):
+        if _LOOSE_SPACE.search(text) or any(token in text for token in self.special):
             return self.whole(text)
         first, *rest = text.split(" ")
         return self.whole(first) + b"".join(map(self.__getitem__, rest))
@@ -228,9 +228,8 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) ->
         .sortWithinPartitions("doc_id")
         .mapInArrow(write, "shard string, first_id long, last_id long, n_docs long, n_tokens long")
     )
-    # One row per shard: a running sum over these few rows.
-    earlier = shards.alias("a").join(shards.alias("b"), F.col("b.first_id") < F.col("a.first_id"), "left")
-    return earlier.groupBy(*(F.col(f"a.{c}") for c in shards.columns)).agg(F.coalesce(F.sum("b.n_tokens"), F.lit(0)).alias("start"))
+    earlier = Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)  # a row per shard
+    return shards.withColumn("start", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
 
 
 def read_store(keys: DataFrame, shards: DataFrame, path: str, ids: bool = False) -> DataFrame:
@@ -269,7 +268,8 @@ def read_store(keys: DataFrame, shards: DataFrame, path: str, ids: bool = False)
                     names = ["doc_id", "start", "n_tokens", "ids_crc32"] + ["ids"] * ids
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    return keys.selectExpr("cast(doc_id as long) as doc_id").repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(look_up, shape)
+    wanted = keys.selectExpr("cast(doc_id as long) as doc_id").repartitionByRange(max(len(ranges), 1), "doc_id")  # keys are small, payloads are not
+    return wanted.sortWithinPartitions("doc_id").mapInArrow(look_up, shape)
 
 
 def store_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -34,9 +34,9 @@ TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 #: White space within a line that is more than a single space.
 SPACE = re.compile(r"[^\S\n ][^\S\n]*| [^\S\n]+")
 LINES = re.compile(r" ?\n[\s]*")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-LANG = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
-LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
+TITLE = re.compile(r"<title\b[^<>]*>(.*?)(?:</title|\Z)", re.S | re.I)
+LANG = re.compile(r"<html\b[^<>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
+LINK = re.compile(r"<a\b[^<>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
 
 
@@ -44,9 +44,15 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
+def replace_tags(tag: re.Pattern, by: str, page: str) -> str:
+    """Look for tags only up to the last ``>``, so that no search for the end of one is in vain."""
+    end = page.rfind(">") + 1
+    return tag.sub(by, page[:end]) + page[end:]
+
+
 def readable(page: str) -> str:
     """The text of a page, a line for each block of it."""
-    text = html.unescape(TAG.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", page.replace("\n", " ")))))
+    text = html.unescape(replace_tags(TAG, "", replace_tags(BREAKS, "\n", HIDDEN.sub(" ", page.replace("\n", " ")))))
     return LINES.sub("\n", SPACE.sub(" ", text)).strip()
 
 

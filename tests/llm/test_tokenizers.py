@@ -45,7 +45,6 @@ def test_pieces_equal_the_library(spark):
 def test_store_gives_back_the_ids(spark, tmp_path):
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
     lib = Tokenizer.from_file(path)
-    lib.encode_special_tokens = True
     docs = frame(spark, ODD + made_up(200))
     shards = tokenstore.write_store(docs, str(tmp_path / "store"), path)
     missing = spark.createDataFrame([(10**9,), (-(10**9),), (5,), (None,)], "doc_id long")
