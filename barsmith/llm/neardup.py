@@ -2,10 +2,17 @@
 
 A document is its set of runs of five words.  A run counts more if it stands in the
 text often, and less if much of the corpus has it, as licence lines do
-(TF-IDF).  Improved consistent weighted sampling draws runs so that two
-documents draw the same one with a probability near their weighted Jaccard
-similarity.  Documents that agree in a band of draws are compared exactly, and
-links of 0.8 or more join them into classes.
+(TF-IDF).  Links of 0.8 or more in weighted Jaccard similarity join documents into
+classes, and none is left out:
+
+* A document that has a near-duplicate shares most of its runs.  A part of each
+  document's runs, the first in the order of their hashes, shows which ones may;
+  all others are done with.
+* Improved consistent weighted sampling draws runs so that two documents draw
+  the same one with a probability near their similarity.  Documents that agree
+  in a band of draws are compared with one of them, which joins most copies.
+* Two documents that are alike have one of their rarest runs in common.  So those
+  with a rare run in common that are not in one class yet are compared, too.
 
 The weight of a run is ``(1 + ln tf) * idf``.  ``idf`` is 1 for all runs in at
 most one document in twenty and falls from there on.  So only very frequent runs
@@ -19,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.components import components
@@ -30,6 +37,12 @@ SIMILARITY = 0.8
 BANDS, DRAWS = 8, 4
 #: Share of documents from which on a run of words weighs less.
 COMMON = 0.05
+#: Share of a document's weight, beyond what its near-duplicates may lack, that is looked up to see if it can have any.
+EXTRA = 0.1
+#: Allows for rounding in sums of weights.
+SLACK = 1 - 1e-3
+#: Parts into which the rows of a common run are dealt.
+PARTS = 4096
 #: Documents in a block of the first count, at least, if a task has as many.
 COUNTED = 400
 
@@ -101,6 +114,43 @@ def weights(hashes: np.ndarray, counts: np.ndarray, common: tuple[np.ndarray, np
     return out
 
 
+def is_common(hashes: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    return np.isin(hashes, common[0])
+
+
+def able_texts(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], least: float) -> DataFrame:
+    """``text_hash`` of all texts that can be alike to a different one.
+
+    Of each text, the runs with the least hashes are looked up, until what is
+    left weighs under ``least - EXTRA`` of the whole.  Of two texts that are alike,
+    the one whose hashes end first shares ``EXTRA`` of its weight among these.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(1)):
+                hashes, rows = shingles(words(block))
+                keys, counts = np.unique(rows.astype(np.uint64) << np.uint64(48) | hashes >> np.uint64(16), return_counts=True)
+                if not len(keys):
+                    continue
+                rows, short = (keys >> np.uint64(48)).astype(np.int64), (keys >> np.uint64(16)).astype(np.uint32)
+                weight = weights(short, counts, common).astype(np.float64)
+                total, sums = np.bincount(rows, weight), np.cumsum(weight) - weight
+                first = np.searchsorted(rows, rows)
+                taken = np.flatnonzero(sums - sums[first] <= (1 - least + EXTRA) / SLACK * total[rows])
+                rows = rows[taken]
+                texts = batch.column(0).take(pa.array(block.first + rows))
+                part = np.where(is_common(short[taken], common), rows % PARTS, -1).astype(np.int16)
+                hashes = (keys[taken] & np.uint64((1 << 48) - 1)).view(np.int64)
+                share = (weight[taken] / total[rows]).astype(np.float32)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes), texts, pa.array(part), pa.array(share)], ["hash", "text_hash", "part", "share"])
+
+    each = docs.select(F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, "hash long, text_hash long, part short, share float")
+    same = Window.partitionBy("hash", "part")
+    met = each.withColumns({"least": F.min("text_hash").over(same), "most": F.max("text_hash").over(same)}).where("part >= 0 or least < most")
+    return met.groupBy("text_hash").agg(F.sum("share").alias("share")).where(F.col("share") >= EXTRA * least * SLACK).select("text_hash")
+
+
 class Sampler:
     """Improved consistent weighted sampling with one table of random values for all draws.
 
@@ -175,11 +225,12 @@ def profiles(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFram
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, runs binary, weight double")
 
 
-def rare_weights(profile: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``ids, rare``: up to three documents, and the weight of all runs that just these have.
+def rarest_runs(profile: DataFrame, common: tuple[np.ndarray, np.ndarray], least: float) -> DataFrame:
+    """``key, doc_id, weight, shared, rest``: the runs of which documents that are alike have one in common.
 
-    A run counts with its least weight.  There is at most a row for each run,
-    and none of them comes from a join.
+    ``shared`` is the weight of all runs of the document that others have, and
+    ``rest`` that of the run and those that are more frequent.  Two documents
+    share no more than the lesser ``rest`` at the rarest run that both have.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,20 +238,23 @@ def rare_weights(profile: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> D
             for doc_id, packed in zip(batch.column(0), batch.column(1)):
                 hashes, counts = np.unique(np.frombuffer(packed.as_buffer(), np.uint32), return_counts=True)
                 ids = np.full(len(hashes), doc_id.as_py(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int32)), pa.array(ids), pa.array(weights(hashes, counts, common))], ["hash", "doc_id", "weight"])
+                part = np.where(is_common(hashes, common), ids % PARTS, -1).astype(np.int16)
+                columns = [hashes.view(np.int32), ids, part, weights(hashes, counts, common)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["key", "doc_id", "part", "own"])
 
-    each = profile.select("doc_id", "runs").mapInArrow(run, "hash int, doc_id long, weight float")
-    held = each.groupBy("hash").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("c"), F.bit_xor("doc_id").alias("all"), F.min("weight").alias("weight")
-    )
-    third = F.when(F.col("n") == 3, F.col("all").bitwiseXOR(F.col("a")).bitwiseXOR(F.col("c"))).otherwise(F.col("a"))
-    few = held.where("n <= 3").groupBy("a", third.alias("b"), "c").agg(F.sum("weight").alias("rare"))
-    return few.select(F.array_sort(F.array_distinct(F.array("a", "b", "c"))).alias("ids"), "rare")
+    each = profile.select("doc_id", "runs").mapInArrow(run, "key int, doc_id long, part short, own float")
+    n = F.when(F.col("part") < 0, F.count("*").over(Window.partitionBy("key", "part"))).otherwise(1 << 40)
+    of_one = Window.partitionBy("doc_id")
+    frequent_first = of_one.orderBy(F.desc("n"), F.desc("key")).rowsBetween(Window.unboundedPreceding, 0)
+    met = each.withColumn("n", n).where("n > 1")
+    summed = met.select("key", "doc_id", F.sum("own").over(frequent_first).alias("rest"), F.sum("own").over(of_one).alias("shared"))
+    weighed = summed.join(profile.select("doc_id", "weight"), "doc_id").where(F.col("rest") >= least * SLACK * F.col("weight"))
+    return weighed.select("key", "doc_id", *[F.col(c).cast("float") for c in ("weight", "shared", "rest")])
 
 
-def most_alike(weight: Column, shared: Column, other: Column) -> Column:
-    """The greatest similarity that a document can have to one of weight ``other``: all that it shares is in that one."""
-    return shared * (1 + 1e-4) / F.greatest(weight + other - shared, F.lit(1e-9))
+def can_be_alike(a: Column, b: Column, shared: Column, least: float) -> Column:
+    """Whether documents of the weights ``a`` and ``b`` that share no more than ``shared`` can be alike."""
+    return shared >= least * SLACK * (a + b - shared)
 
 
 def similarity(a: bytes, b: bytes, common: tuple[np.ndarray, np.ndarray]) -> float:
@@ -222,68 +276,38 @@ def alike(pairs: DataFrame, profile: DataFrame, common: tuple[np.ndarray, np.nda
 
     first = profile.select(F.col("doc_id").alias("a"), F.col("runs").alias("runs_a"))
     second = profile.select(F.col("doc_id").alias("b"), F.col("runs").alias("runs_b"))
-    return pairs.join(second, "b").join(first, "a").select("a", "b", "runs_a", "runs_b").mapInArrow(run, "a long, b long")
-
+    both = pairs.join(second.hint("merge"), "b").join(first.hint("merge"), "a")
+    return both.select("a", "b", "runs_a", "runs_b").mapInArrow(run, "a long, b long")
 
-def connect(buckets: DataFrame, profile: DataFrame, common: tuple[np.ndarray, np.ndarray], least: float) -> DataFrame:
-    """``node, component`` of the documents that links join, found from shared buckets (``key, doc_id``) without making all pairs.
 
-    Two documents that share a run which at most one other has are compared at
-    once, if they can be alike.  For all other pairs, what at most three documents
-    have bounds the similarity.  Copies that were each changed a lot are alike to
-    none, and leave the buckets where no document is light enough for them.
+def connect(banded: DataFrame, profile: DataFrame, common: tuple[np.ndarray, np.ndarray], least: float) -> DataFrame:
+    """``node, component`` of the documents that links join; ``banded`` has the ``key`` of each band of a ``doc_id``.
 
-    In each bucket one document is compared with all others: the one with the
-    least of its own, as the source of many copies is, and of several the one
-    that meets most documents in all buckets.  The documents that links then
-    connect need no further comparison among each other.  Of the rest, more in
-    each round, one leads after the other, until every class in a bucket has
-    had a leader there.
+    In each band's bucket, one document is compared with all others: the one that
+    has the least of its own, as the source of many copies is.  Then documents with
+    a rare run in common are compared, if they are in different components and
+    the runs that both can have suffice.  In a bucket, the component of most
+    copies is not held against itself.
     """
-    size = buckets.groupBy("key").agg(F.count("*").alias("n"))
-    met_by = buckets.join(size, "key").groupBy("doc_id").agg(F.sum("n").alias("n"))
-    rare = stored(rare_weights(profile, common))
-    own = rare.select(F.explode("ids").alias("doc_id"), "rare").groupBy("doc_id").agg(F.sum("rare").alias("own"))
-    left = F.greatest(F.col("weight") - F.coalesce("own", F.lit(0.0)), F.lit(0.0))
-    shares = stored(profile.select("doc_id", "weight").join(own, "doc_id", "left").select("doc_id", "weight", left.alias("shared")))
-    weighed = stored(buckets.join(met_by, "doc_id").join(shares, "doc_id"))
-    lightest = weighed.groupBy("key").agg(F.min("weight").alias("lightest"))
-    partner = F.greatest(F.col("lightest"), F.col("weight") * least)
-    closeness = F.shiftleft((F.col("shared") / F.greatest("weight", F.lit(1e-9)) * 1000).cast("long"), 52)
-    order = closeness.bitwiseOR(F.shiftleft(F.least("n", F.lit((1 << 36) - 1)), 16)).bitwiseOR(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 16)))
-    able = weighed.join(lightest, "key").where(most_alike(F.col("weight"), F.col("shared"), partner) >= least)
-    buckets = stored(able.select("key", "doc_id", F.col("weight").cast("float"), F.col("shared").cast("float"), order.alias("order")))
-    spark = buckets.sparkSession
-    twos = F.flatten(F.transform("ids", lambda a: F.transform(F.filter("ids", lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    both = rare.select(F.explode(twos).alias("two"), "rare").groupBy("two.a", "two.b").agg(F.sum("rare").alias("rare"))
-    both = both.join(shares.toDF("a", "weight_a", "shared_a"), "a").join(shares.toDF("b", "weight_b", "shared_b"), "b")
-    overlap = F.least("shared_a", "shared_b") + F.col("rare")
-    compared = stored(both.where(most_alike(F.col("weight_a"), overlap, F.col("weight_b")) >= least).select("a", "b"))
+    rare = stored(rarest_runs(profile, common, least))
+    order = F.struct(F.round(F.col("shared") / F.col("weight"), 3), F.xxhash64("doc_id"))
+    buckets = banded.join(rare.select("doc_id", "weight", "shared").distinct(), "doc_id")
+    row = F.struct("doc_id", "weight", "shared")
+    leaders = buckets.groupBy("key").agg(F.max_by(row, order).alias("one"), F.count("*").alias("n")).where("n > 1").select("key", "one")
+    met = buckets.join(leaders, "key").where(F.col("doc_id") != F.col("one.doc_id"))
+    met = met.where(can_be_alike(F.col("weight"), F.col("one.weight"), F.least("shared", "one.shared"), least))
+    compared = stored(met.select(F.least("doc_id", "one.doc_id").alias("a"), F.greatest("doc_id", "one.doc_id").alias("b")).distinct())
     found = stored(alike(compared, profile, common, least))
-    led = spark.createDataFrame([], "key long, doc_id long")
-    labels, leaders = components(found), 1
-    while True:
-        names = labels.withColumnRenamed("node", "doc_id")
-        named = buckets.join(names, "doc_id", "left").join(led.withColumn("led", F.lit(True)), ["key", "doc_id"], "left")
-        named = stored(named.withColumn("component", F.coalesce("component", "doc_id")))
-        open_ = named.join(named.where("led").select("key", "component").distinct(), ["key", "component"], "left_anti")
-        part = F.pmod(F.xxhash64("doc_id"), F.lit(leaders))
-        now = stored(open_.groupBy("key", part.alias("part")).agg(F.max_by("doc_id", "order").alias("doc_id")).select("key", "doc_id"))
-        if now.isEmpty():
-            return labels
-        own = now.join(named, ["key", "doc_id"]).select(
-            "key", F.col("doc_id").alias("leader"), F.col("component").alias("other"), F.col("weight").alias("w"), F.col("shared").alias("s")
-        )
-        can = F.least(most_alike(F.col("weight"), F.col("shared"), F.col("w")), most_alike(F.col("w"), F.col("s"), F.col("weight"))) >= least
-        met = named.where("led is null").join(own, "key").where(F.col("component") != F.col("other")).where(can)
-        pairs = met.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
-        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"))
-        links = stored(alike(pairs, profile, common, least))
-        led, compared = led.union(now), compared.union(pairs)
-        if not links.isEmpty():
-            found = found.union(links)
-            labels = components(found)
-        leaders *= 4
+
+    named = rare.join(components(found).toDF("doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    ends = named.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last"), F.max_by("component", order).alias("main"))
+    open_ = stored(named.join(ends.where("first < last").select("key", "main"), "key").drop("shared"))
+    others = open_.where("component != main").toDF(*[c if c == "key" else f"{c}_2" for c in open_.columns])
+    pairs = open_.join(others, "key").where("component != component_2")
+    pairs = pairs.where(can_be_alike(F.col("weight"), F.col("weight_2"), F.least("rest", "rest_2"), least))
+    pairs = pairs.select(F.least("doc_id", "doc_id_2").alias("a"), F.greatest("doc_id", "doc_id_2").alias("b")).distinct()
+    missed = stored(alike(stored(pairs.join(compared, ["a", "b"], "left_anti")), profile, common, least))
+    return components(found.union(missed))
 
 
 def classes(docs: DataFrame, least: float = SIMILARITY, bands: int = BANDS, draws: int = DRAWS) -> DataFrame:
@@ -297,17 +321,16 @@ def classes(docs: DataFrame, least: float = SIMILARITY, bands: int = BANDS, draw
     """
     docs = docs.selectExpr("cast(doc_id as long) as doc_id", "cast(text as string) as text")
     same = F.coalesce(F.sha2("text", 256), F.col("doc_id").cast("string"))
-    digests = docs.select("doc_id", same.alias("digest"))
+    digests = docs.select("doc_id", same.alias("digest"), F.xxhash64("text").alias("text_hash"))
     texts = digests.groupBy("digest").agg(F.min("doc_id").alias("text_id"))
-    members = stored(digests.join(texts, "digest").select("doc_id", "text_id"))
-    firsts = members.where("doc_id = text_id").select("doc_id")
+    members = stored(digests.join(texts, "digest").select("doc_id", "text_id", "text_hash"))
 
     common = common_runs(docs)
-    banded = stored(signatures(docs, common, bands, draws).join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key")))
-    shared = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    buckets = stored(banded.join(shared, "key"))
-    profile = stored(profiles(docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), common))
-    named = connect(buckets, profile, common, least).toDF("text_id", "component")
+    able = stored(members.where("doc_id = text_id").join(able_texts(docs, common, least), "text_hash", "left_semi").select("doc_id").distinct())
+    docs = stored(docs.join(able, "doc_id", "left_semi"))
+    banded = signatures(docs, common, bands, draws).select("doc_id", F.explode("keys").alias("key"))
+    profile = stored(profiles(docs, common))
+    named = connect(banded, profile, common, least).toDF("text_id", "component")
     class_id = F.coalesce("component", "text_id")
     return members.join(named, "text_id", "left").select("doc_id", class_id.alias("class_id"), "text_id", (F.col("doc_id") == class_id).alias("kept"))
 

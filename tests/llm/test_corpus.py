@@ -101,6 +101,31 @@ def test_near_duplicates_join_what_is_alike(spark):
     assert len({(found[i], label[i]) for i in range(len(texts))}) == len(set(found.values()))
 
 
+def test_near_duplicates_lose_no_link(spark):
+    rng, texts, label = random.Random(7), [], []
+    for _ in range(500):  # 176 of 216 runs are in both, just enough
+        words = [rng.choice(VOCABULARY) for _ in range(200)]
+        label += [len(texts)] * 2
+        texts += [" ".join(words), " ".join("changed" if i % 50 == 20 else w for i, w in enumerate(words))]
+    for _ in range(10):  # each text is the one before it with some words changed
+        words = [rng.choice(VOCABULARY) for _ in range(120)]
+        first = len(texts)
+        for _ in range(25):
+            words = list(words)
+            for _ in range(3):
+                words[rng.randrange(120)] = rng.choice(VOCABULARY)
+            texts.append(" ".join(words))
+        runs = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts[first:])]
+        own = list(range(first, len(texts)))
+        for a in range(25):
+            for b in range(a):
+                if len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b]):
+                    own = [min(own[a], own[b]) if x in (own[a], own[b]) else x for x in own]
+        label += own
+    assert 530 < len(set(label)) < 740
+    assert {r.doc_id: r.class_id for r in neardup.classes(frame(spark, texts)).collect()} == dict(enumerate(label))
+
+
 def test_copies_that_were_each_changed_join_where_they_are_alike(spark):
     source, texts = made_up(140), []
     for i in range(30):
