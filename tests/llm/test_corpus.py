@@ -101,12 +101,24 @@ def test_near_duplicates_join_what_is_alike(spark):
     assert len({(found[i], label[i]) for i in range(len(texts))}) == len(set(found.values()))
 
 
+def barely_alike(rng, n):
+    """Pairs of texts that have 176 of 216 runs in common, just enough."""
+    for _ in range(n):
+        words = [rng.choice(VOCABULARY) for _ in range(200)]
+        yield " ".join(words), " ".join("changed" if i % 50 == 20 else w for i, w in enumerate(words))
+
+
+def test_the_pipeline_keeps_one_of_each_pair(spark):
+    docs = frame(spark, [text for pair in barely_alike(random.Random(8), 500) for text in pair])
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == list(range(0, 1000, 2))
+
+
 def test_near_duplicates_lose_no_link(spark):
     rng, texts, label = random.Random(7), [], []
-    for _ in range(500):  # 176 of 216 runs are in both, just enough
-        words = [rng.choice(VOCABULARY) for _ in range(200)]
+    for pair in barely_alike(rng, 500):
         label += [len(texts)] * 2
-        texts += [" ".join(words), " ".join("changed" if i % 50 == 20 else w for i, w in enumerate(words))]
+        texts += pair
     for _ in range(10):  # each text is the one before it with some words changed
         words = [rng.choice(VOCABULARY) for _ in range(120)]
         first = len(texts)
