@@ -1,22 +1,23 @@
 """Passages that several documents share, wherever they stand in the text.
 
-A copied passage seldom fills a line, so a paragraph here is a stretch of text
-between two words that a hash picks out from the words around them: a passage
-brings its own paragraphs along, whatever it is pasted into.  MinHash keys of
-the paragraph's runs of five words, one for each band, find its like.  Each
-document is held against the first one that has the paragraph, and the first one
-that has it with its neighbours, enough for a passage.  Shared
-paragraphs at the same distance show how the two texts lie against each other.
-Held word against word there, they give the passages that both have, and the
-links between these form clusters, of which the first passage stays.
-
-Two bands of one draw each find a paragraph of similarity s with probability
-1 - (1 - s)**2, 0.96 at 0.8; a passage has several paragraphs.
+Texts that are alike over a stretch have ``LEAST_WORDS`` words in a row in common
+there: edits that leave no such run leave less than ``SIMILARITY``, too.  So each
+run of that many words is held against an earlier document that has it, and no
+link is left out: all documents with the run are linked over the first ones.
+
+Each run has a key, the least hash of the runs of half its length inside, which it
+shares with its neighbours.  Neighbours with one key are looked up together.  Inside a
+copied passage they are the same everywhere; only where they differ, as at its ends,
+their runs are looked up one by one.
+
+Runs at the same distance show how two texts lie against each other.  Held word
+against word there, they give the passages that both have, and the links between
+these form clusters, of which the first passage stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +26,13 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.components import components
 from barsmith.llm.tables import stored
-from barsmith.llm.texts import blocks, mix, words
+from barsmith.llm.texts import Block, blocks, mix, words
 
 SIMILARITY = 0.8
-BANDS = 2
-#: A paragraph begins at a word whose hash is the least among so many words on either side.
-REACH = 5
 RUN = 5
-#: Least number of words in the shared paragraphs of a passage.  A passage of
-#: 50 words can begin and end inside paragraphs, which do not count.
+#: Least number of words in a row that a passage has in common with its like.
 LEAST_WORDS = 18
-#: Words before and after the shared paragraphs that are compared, too; a passage begins and ends inside others.
+#: Words before and after the shared runs that are compared, too, as edits may cut them off.
 MARGIN = 64
 
 
@@ -47,77 +44,96 @@ def _run_hashes(hashes: np.ndarray) -> np.ndarray:
     return total
 
 
-def paragraph_starts(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """First words of all paragraphs; every text begins one."""
-    n = len(hashes)
-    value = hashes.copy()
-    value[:-1] = mix(hashes[:-1] + (hashes[1:] << np.uint64(1)))
-    least, first = np.ones(n, bool), np.r_[True, rows[1:] != rows[:-1]]
-    for k in range(1, min(REACH, n - 1) + 1):
-        apart = rows[k:] != rows[:-k]
-        least[:-k] &= apart | (value[:-k] <= value[k:])
-        least[k:] &= apart | (value[k:] < value[:-k])
-    return np.flatnonzero(least | first)
+def _over(values: np.ndarray, size: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """``combine`` over the ``size`` values from each place on, where there are as many; parts may overlap."""
+    reach = 1
+    while reach < size:
+        step = min(reach, size - reach)
+        values = combine(values[:-step], values[step:])
+        reach += step
+    return values
 
 
-def paragraphs(docs: DataFrame, bands: int = BANDS, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id, place, key``: each paragraph with its MinHash keys; ``place`` packs first word and length.
+def long_runs(block: Block, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first word, hash and key of all runs of ``size`` words in a block."""
+    found, half = words(block), (size + 1) // 2
 
-    Also, from each paragraph on, the least number of whole ones with
-    ``least_words`` words, under one key for all their runs.  The first
-    document with that key has a passage, not just a phrase of it.
-    """
+    def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return mix(a * np.uint64(3) + b)
+
+    hashes = _over(found.hashes, size, joined)
+    keys = _over(_over(found.hashes, half, joined), size - half + 1, np.minimum)
+    rows = found.rows[: len(hashes)]
+    whole = np.flatnonzero(rows == found.rows[len(found.rows) - len(hashes) :])
+    rows = rows[whole]
+    return rows, whole - np.searchsorted(found.rows, rows), hashes[whole], keys[whole]
+
+
+def run_groups(docs: DataFrame, size: int) -> DataFrame:
+    """``doc_id, start, key, runs``: all runs of ``size`` words; ``runs`` packs hashes of those that follow each other with one key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
-                found = words(block)
-                if not len(found.hashes):
+                rows, starts, hashes, keys = long_runs(block, size)
+                if not len(rows):
                     continue
-                starts = paragraph_starts(found.hashes, found.rows)
-                length = np.diff(np.r_[starts, len(found.hashes)])
-                left = np.repeat(np.r_[starts[1:], len(found.hashes)], length) - np.arange(len(found.hashes))
-                hashes = _run_hashes(found.hashes)
-                keys = np.empty((len(starts), bands), np.uint64)
-                for band in range(bands):
-                    value = mix(hashes + np.uint64(band << 32 | 7))
-                    value[left < RUN] = np.uint64(2**64 - 1)
-                    keys[:, band] = np.minimum.reduceat(value, starts)
-                enough = length >= RUN
-                # Up to three runs are alike only if they are the same, which one band finds.
-                many = np.flatnonzero(enough)[length[enough] >= RUN + 3]
-                begun = np.searchsorted(found.rows, found.rows[starts])
-                place = (starts - begun) << 24 | np.minimum(length, (1 << 24) - 1)
-                ends = starts + length
-                last = np.minimum(np.searchsorted(ends, starts + max(least_words, RUN)), len(starts) - 1)
-                long = ends[last] - starts
-                fits = np.flatnonzero((found.rows[starts[last]] == found.rows[starts]) & (long >= max(least_words, RUN)))
-                sums = np.r_[np.uint64(0), np.cumsum(mix(hashes + np.uint64(bands << 32 | 7)))]
-                stretch = mix(sums[ends[last] - RUN + 1] - sums[starts])
-                whole = (starts - begun) << 24 | np.minimum(long, (1 << 24) - 1)
-                found_keys = [(many if band else np.flatnonzero(enough), place, keys[:, band]) for band in range(bands)]
-                for which, at, key in [*found_keys, (fits, whole, stretch)]:
-                    ids = batch.column(0).take(pa.array(block.first + found.rows[starts][which]))
-                    yield pa.RecordBatch.from_arrays([ids, pa.array(at[which]), pa.array(key[which].view(np.int64))], ["doc_id", "place", "key"])
-
-    return docs.mapInArrow(run, "doc_id long, place long, key long")
+                new = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])])
+                ends = (np.r_[new, len(rows)] * 4).astype(np.int32)
+                packed = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(ends), pa.py_buffer((hashes >> np.uint64(32)).astype(np.uint32))])
+                ids = batch.column(0).take(pa.array(block.first + rows[new]))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(starts[new].astype(np.int32)), pa.array(keys[new].view(np.int64)), packed], ["doc_id", "start", "key", "runs"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, start int, key long, runs binary")
+
+
+def single_runs(groups: DataFrame, size: int) -> DataFrame:
+    """``doc_id, start, end, run`` of each run of ``size`` words in the groups."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = batch.column(3).to_pylist()
+            count = np.array([len(p) // 4 for p in packed], np.int64)
+            group = np.repeat(np.arange(len(count)), count)
+            starts = batch.column(1).to_numpy()[group] + np.arange(len(group)) - (np.cumsum(count) - count)[group]
+            keys = mix(batch.column(2).to_numpy().view(np.uint64))
+            runs = mix(np.frombuffer(b"".join(packed), np.uint32) + keys[group])
+            columns = [starts.astype(np.int32), (starts + size).astype(np.int32), runs.view(np.int64)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(group)), *map(pa.array, columns)], ["doc_id", "start", "end", "run"])
+
+    return groups.select("doc_id", "start", "key", "runs").mapInArrow(run, "doc_id long, start int, end int, run long")
+
+
+def held_against_first(places: DataFrame) -> DataFrame:
+    """``doc_id, kept_doc_id, start, end, shift``: each place of a ``run`` with one in the first document that has it.
+
+    Where words repeat over and over, places are matched in turn, so that they lie at few distances.
+    """
+    same = Window.partitionBy("run", "doc_id")
+    places = places.withColumns({"turn": F.row_number().over(same.orderBy("start")) - 1, "times": F.count("*").over(same)})
+    kept = places.groupBy("run").agg(F.min("doc_id").alias("kept_doc_id"), F.min_by("times", "doc_id").alias("kept_times"), F.max("doc_id").alias("last"))
+    found = places.join(kept.where("kept_doc_id < last").drop("last"), "run")
+    own = found.where("doc_id = kept_doc_id").select("run", "turn", F.col("start").alias("kept_start"))
+    pairs = found.where("doc_id != kept_doc_id").withColumn("turn", F.col("turn") % F.col("kept_times")).join(own, ["run", "turn"])
+    return pairs.select("doc_id", "kept_doc_id", "start", "end", (F.col("start") - F.col("kept_start")).cast("long").alias("shift"))
 
 
 def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Stretches of words that a document seems to share with an earlier one.
+    """Stretches of words in which a document has ``least_words`` words in a row from an earlier one.
 
     Returns ``doc_id, start, end, kept_doc_id, kept_start, kept_end``, in words.
     """
-    every = paragraphs(docs, least_words=least_words)
-    repeated = every.groupBy("key").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last")).where("last > kept_doc_id")
-    met = stored(every.join(repeated.select("key", "kept_doc_id"), "key"))
-    kept = met.where("doc_id = kept_doc_id").groupBy("key").agg(F.min("place").alias("kept_place"))
-    start, kept_start = F.shiftright("place", 24), F.shiftright("kept_place", 24)
-    pairs = met.where("doc_id != kept_doc_id").join(kept, "key").select("doc_id", "kept_doc_id", "place", (start - kept_start).alias("shift")).distinct()
-    own = pairs.select("doc_id", "kept_doc_id", "shift", F.shiftright("place", 24).alias("start"), F.col("place").bitwiseAND((1 << 24) - 1).alias("n"))
-    spans = own.groupBy("doc_id", "kept_doc_id", "shift").agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("n")).alias("end"), F.sum("n").alias("n"))
-    start = F.greatest(F.col("start") - MARGIN, F.lit(0), F.col("shift"))
-    spans = spans.where(F.col("n") >= least_words).select("doc_id", "kept_doc_id", "shift", start.alias("start"), (F.col("end") + MARGIN).alias("end"))
+    size = max(least_words, RUN)
+    every = run_groups(docs, size).repartition("key")
+    repeated = every.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("key")
+    met = stored(every.join(repeated, "key").withColumn("run", F.xxhash64("key", "runs")))
+    end = (F.col("start") + F.length("runs") / 4 - 1 + size).cast("int")
+    together = held_against_first(met.select("doc_id", "start", end.alias("end"), "run"))
+    differ = met.groupBy("key").agg(F.min("run").alias("one"), F.max("run").alias("other")).where("one < other").select("key")
+    first = F.min("doc_id").over(Window.partitionBy("run"))
+    singly = held_against_first(stored(single_runs(met.join(differ, "key").withColumn("first", first).where("doc_id = first"), size)))
+    spans = together.union(singly).groupBy("doc_id", "kept_doc_id", "shift").agg(F.min("start").alias("start"), (F.max("end") + MARGIN).cast("long").alias("end"))
+    spans = spans.withColumn("start", F.greatest(F.col("start") - MARGIN, F.lit(0), F.col("shift")))
     return spans.select("doc_id", "start", "end", "kept_doc_id", (F.col("start") - F.col("shift")).alias("kept_start"), (F.col("end") - F.col("shift")).alias("kept_end"))
 
 
@@ -138,6 +154,8 @@ def alike_stretches(x: np.ndarray, y: np.ndarray, least: float, least_words: int
     count = np.r_[0, np.cumsum(equal)]
 
     def similarity(a: int, b: int) -> float:
+        if count[b] - count[a] == b - a:
+            return 1.0
         u, v = (np.unique(_run_hashes(z[a : b + RUN - 1].astype(np.uint64))[: b - a]) for z in (x, y))
         shared = len(np.intersect1d(u, v, assume_unique=True))
         return shared / (len(u) + len(v) - shared)
@@ -153,8 +171,13 @@ def alike_stretches(x: np.ndarray, y: np.ndarray, least: float, least_words: int
                 break
             a = joined.pop()[0]
         joined.append((a, b))
-    found = [(a, b + RUN - 1, similarity(a, b)) for a, b in joined if b - a + RUN - 1 >= least_words]
-    return [f for f in found if f[2] >= least]
+    found = []
+    for a, b in joined:
+        if (whole := similarity(a, b)) >= least:
+            found.append((a, b + RUN - 1, whole))
+        else:  # words that repeat within the stretch made it seem more alike
+            found += [(c, d + RUN - 1, 1.0) for c, d in edges.reshape(-1, 2).tolist() if a <= c and d <= b]
+    return [f for f in found if f[1] - f[0] >= least_words]
 
 
 def cut_out(docs: DataFrame, wanted: DataFrame) -> DataFrame:

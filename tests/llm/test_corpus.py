@@ -182,6 +182,28 @@ def test_passages_at_one_distance_are_found_each(spark):
     assert sum(len(found[i] & wanted[i]) for i in wanted) >= 54  # of 60; a few have too few whole paragraphs
 
 
+def test_no_passage_of_enough_words_is_left_out(spark):
+    """Every run of 18 words that an earlier document has lies in a passage, and all that have it are one cluster."""
+    rng, texts = random.Random(5), []
+    for i in range(120):  # made-up words around a passage, of which earlier documents may have less than enough
+        passage = [rng.choice(VOCABULARY) for _ in range(18 + i % 9)]
+        for part in (passage[:12], passage[-14:], passage, passage, passage[-18:]):
+            texts.append(" ".join([*rng.choices(VOCABULARY, k=rng.randrange(30)), *part, *rng.choices(VOCABULARY, k=rng.randrange(30))]))
+    covered = collections.defaultdict(list)
+    for r in passages.repeated_passages(frame(spark, texts)).collect():
+        covered[r.doc_id].append((r.start, r.end, r.cluster_id))
+    places = collections.defaultdict(list)
+    for i, text in enumerate(texts):
+        found = [*WORD.finditer(text)]
+        for a, b in zip(found, found[17:]):
+            places[text[a.start() : b.end()]].append((i, a.start(), b.end()))
+    repeated = [at for at in places.values() if at[0][0] < at[-1][0]]
+    assert len(repeated) >= 120
+    for at in repeated:
+        clusters = [{c for start, end, c in covered[i] if start <= a and b <= end} for i, a, b in at if i > at[0][0]]
+        assert set.intersection(*clusters)
+
+
 def test_earlier_phrases_do_not_hide_a_passage(spark):
     shared, texts = [made_up(60) for _ in range(30)], []
     for passage in shared:
